@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewise import presets as P
-from casewise.operators import decide, features, models, sampling
+from casewise.operators import decide, evaluate, features, knn, models, sampling
 from casewise.plans.common import case_reports, layer_path
 from casewise.functions.numeric import round_half_even
 from casewise.plans.study import study_silver
@@ -154,3 +154,138 @@ def score_cases_with_saved_model(spark: SparkSession, tables_dir: str,
     out = decided.select("id", "Y", "prob_1", "score", "combo", "base", "threshold",
                          "adjusted", "raw", "model_positive", "rule", "final", "reason")
     return write_parquet(out, layer_path(spark, tables_dir, "scored_cases"))
+
+
+def _scaled_with_raw_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = features.study_raw_features(study_silver(spark, tables_dir))
+    kept = raw.withColumn("_year_raw", F.col("year"))
+    return features.standardize(kept, P.STUDY_FEATURES)
+
+
+def knn_hospitalisation(spark: SparkSession, tables_dir: str, k: int = 7) -> DataFrame:
+    """The latest year's cases classified by their k nearest cases of earlier years."""
+    data = _scaled_with_raw_year(spark, tables_dir).cache()
+    latest = data.agg(F.max("_year_raw")).first()[0]
+    test = data.filter(F.col("_year_raw") == F.lit(latest))
+    train = data.filter(F.col("_year_raw") != F.lit(latest))
+    scored = knn.knn_vote(train, test, FEATURES, "target", k)
+    return scored.select("id", "target", "prob_1", "predicted")
+
+
+def _labelled_clusters(spark: SparkSession, tables_dir: str, k: int):
+    data = models.assemble(_study_matrix(spark, tables_dir), FEATURES).cache()
+    return models.kmeans_labels(data, k, 10)
+
+
+def silhouette_estimate(spark: SparkSession, tables_dir: str,
+                        exact_limit: int = 20000, sample_rows: int = 20000) -> DataFrame:
+    """Euclidean silhouette of the k = 2 clustering over all rows.
+
+    Exact while the number of distinct vectors is at most ``exact_limit``; beyond it a
+    hash-chosen sample of about ``sample_rows`` distinct vectors is scored against every row.
+    """
+    labelled, _, _ = _labelled_clusters(spark, tables_dir, 2)
+    distinct = labelled.select(*FEATURES, "cluster").distinct().count()
+    fraction = None if distinct <= exact_limit else sample_rows / distinct
+    return knn.silhouette(labelled, FEATURES, "cluster", fraction)
+
+
+def choose_cluster_count(spark: SparkSession, tables_dir: str, ks=range(2, 9),
+                         exact_limit: int = 20000, sample_rows: int = 20000) -> DataFrame:
+    """Inertia and silhouette for each k; the first k with the best silhouette is chosen."""
+    data = models.assemble(_study_matrix(spark, tables_dir), FEATURES).cache()
+    distinct = data.select(*FEATURES).distinct().count()
+    fraction = None if distinct <= exact_limit else sample_rows / distinct
+    rows = []
+    for k in ks:
+        labelled, cost, _ = models.kmeans_labels(data, k, 10)
+        sil = knn.silhouette(labelled, FEATURES, "cluster", fraction).first()["silhouette"]
+        rows.append((int(k), float(cost), float(sil) if sil is not None else None))
+    best = max(r[2] for r in rows if r[2] is not None)
+    chosen = next(r[0] for r in rows if r[2] == best)
+    out = [(k, c, s, k == chosen) for k, c, s in rows]
+    data.unpersist()
+    return spark.createDataFrame(out, "k int, inertia double, silhouette double, chosen boolean")
+
+
+STUDY_MODELS = ("LogisticRegression", "DecisionTree", "RandomForest", "KNN")
+
+
+def _fit_predict(name: str, train: DataFrame, test: DataFrame) -> DataFrame:
+    """Fit one study model on ``train`` and score ``test`` (prob_1, predicted)."""
+    if name == "KNN":
+        return knn.knn_vote(train, test, FEATURES, "target", 7)
+    if name == "LogisticRegression":
+        est = models.logistic("target", 1.0, float(max(train.count(), 1)))
+    elif name == "DecisionTree":
+        est = models.tree("target", 6, 5)
+    else:
+        est = models.forest("target", 100, 8)
+    return models.class1_probability(est.fit(train).transform(test))
+
+
+def cross_validated_f1(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class-1 F1 per model and fold over five stratified folds, with the mean per model."""
+    folds = sampling.stratified_folds(_study_matrix(spark, tables_dir), "target", 5, 42)
+    data = models.assemble(folds, FEATURES).cache()
+    rows = []
+    for name in STUDY_MODELS:
+        scores = []
+        for fold in range(5):
+            scored = _fit_predict(name, data.filter(F.col("fold") != fold),
+                                  data.filter(F.col("fold") == fold))
+            f1 = evaluate.f1_positive(scored.withColumn("_g", F.lit(0)), ["_g"], "target",
+                                      "predicted").first()["f1"]
+            scores.append(float(f1))
+            rows.append((name, fold, float(f1)))
+        rows.append((name, None, sum(scores) / len(scores)))
+    data.unpersist()
+    return spark.createDataFrame(rows, "modelo string, fold int, f1 double")
+
+
+def study_hospitalisation_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four hospitalisation classifiers: fitted on the 80% split, scored on the 20% test
+    split, cross-validated over five folds; the comparison, run metadata and best model are
+    written.  Returns one row per model."""
+    matrix = _study_matrix(spark, tables_dir)
+    split = models.assemble(sampling.stratified_split(matrix, "target", 0.2, 42),
+                            FEATURES).cache()
+    train = split.filter(F.col("split") == "train")
+    test = split.filter(F.col("split") == "test")
+    n_train, n_test = train.count(), test.count()
+    cv = {r["modelo"]: r["f1"] for r in cross_validated_f1(spark, tables_dir)
+          .filter(F.col("fold").isNull()).collect()}
+    rows = []
+    for name in STUDY_MODELS:
+        scored = _fit_predict(name, train, test).withColumn("modelo", F.lit(name)) \
+            .withColumn("y", F.col("target"))
+        m = evaluate.binary_metrics(evaluate.with_prediction(scored)).first()
+        auc = evaluate.roc_auc(scored).first()["auc"]
+        rows.append([name, m["accuracy"], m["precision"], m["recall"], m["f1"],
+                     auc if auc is not None else 0.0, cv[name]])
+    rounded = [[r[0], *[round(float(x), 4) for x in r[1:]]] for r in rows]
+    best_f1 = max(r[4] for r in rounded)
+    best = next(r[0] for r in rounded if r[4] == best_f1)
+    out = spark.createDataFrame(
+        [(*r, r[0] == best, n_train, n_test) for r in rounded],
+        "modelo string, accuracy double, precision double, recall double, f1 double, "
+        "roc_auc double, cv_f1 double, best boolean, n_train bigint, n_test bigint")
+    from casewise.sources.sinks import write_csv_report, write_run_metadata
+
+    write_csv_report(out, layer_path(spark, tables_dir, "experiment", "comparison"))
+    best_row = next(r for r in rounded if r[0] == best)
+    write_run_metadata(spark, {
+        "best_model": best, "f1_best": best_row[4], "roc_auc_best": best_row[5],
+        "n_train": n_train, "n_test": n_test, "features": FEATURES,
+    }, layer_path(spark, tables_dir, "experiment", "metadata"))
+    if best != "KNN":
+        est = {"LogisticRegression": models.logistic("target", 1.0, float(max(n_train, 1))),
+               "DecisionTree": models.tree("target", 6, 5),
+               "RandomForest": models.forest("target", 100, 8)}[best]
+        est.fit(train).write().overwrite().save(
+            layer_path(spark, tables_dir, "experiment", "best_model"))
+    else:
+        write_parquet(train.select("id", "target", *FEATURES),
+                      layer_path(spark, tables_dir, "experiment", "best_model_rows"))
+    split.unpersist()
+    return out
