@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from casewise import presets as P
 from casewise.functions.text import parse_whole
 from casewise.operators import clean, explore, gold, quality, reports
+from casewise.plans import sqltext
 from casewise.plans.common import bronze_cases, case_reports, cut_lineage, layer_path
 from casewise.sources.sinks import register_external_table, write_parquet, write_partitioned
 from casewise.sources.tables import read_table
@@ -165,3 +166,31 @@ def current_cases_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.col("v.batch_id").alias("batch_id"),
                         F.col("v.received_at").alias("received_at"))
     return write_parquet(out, layer_path(spark, tables_dir, "current_cases"))
+
+
+# DuckDB statements stating the same results over the source tables.
+SILVER_LAKE_SQL = sqltext.lake_silver_sql()
+GOLD_AREA_SUMMARY_LAKE_SQL = f"""
+WITH s AS ({sqltext.lake_silver_sql()}),
+g AS (SELECT comuna, year, count(*) AS total_casos,
+             sum({sqltext.whole_trunc('pac_hos')}) AS h, avg(edad) AS edad_promedio,
+             count_if(sexo = '1') AS m, count_if(sexo = '2') AS f
+      FROM s GROUP BY comuna, year)
+SELECT comuna, year, CAST(total_casos AS BIGINT) AS total_casos,
+       CAST(h AS BIGINT) AS total_hospitalizados,
+       round((CAST(h AS DOUBLE) / total_casos) * 100.0 * 100.0) / 100.0 AS pct_hospitalizados,
+       edad_promedio, CAST(m AS BIGINT) AS casos_masculino, CAST(f AS BIGINT) AS casos_femenino
+FROM g ORDER BY year, comuna"""
+GOLD_RISK_PROFILE_LAKE_SQL = f"""
+WITH s AS ({sqltext.lake_silver_sql()}),
+p AS (SELECT *, CAST({sqltext.factor_score(sqltext.whole_trunc)} AS INTEGER) AS puntaje_riesgo,
+             CASE {" ".join(f"WHEN {sqltext.whole_trunc(sqltext.q(c))} = 1 THEN '{c}'"
+                            for c in P.METHOD_FLAGS)} ELSE 'no_especificado' END
+               AS metodo_intento
+      FROM s)
+SELECT id, edad, sexo, comuna, year,
+       CASE WHEN puntaje_riesgo <= 2 THEN 'bajo' WHEN puntaje_riesgo <= 5 THEN 'medio'
+            ELSE 'alto' END AS nivel_riesgo,
+       puntaje_riesgo, metodo_intento, intentos, pac_hos, inten_prev, gp_psiquia, psiquiatri,
+       trab_socia
+FROM p"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from casewise import presets as P
 from casewise.operators import clean, explore, gold, quality, reports
+from casewise.plans import sqltext
 from casewise.plans.common import bronze_cases, case_reports, layer_path
 from casewise.plans.lake import publish_silver
 from casewise.sources.sinks import write_parquet
@@ -167,3 +168,57 @@ def layer_row_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     ]
     return spark.createDataFrame(rows, "stage string, rows_in bigint, rows_out bigint, "
                                        "removed bigint")
+
+
+# DuckDB statements stating the same results over the source tables.
+SILVER_STUDY_SQL = sqltext.study_silver_sql()
+GOLD_AREA_SUMMARY_STUDY_SQL = sqltext.study_summary_sql()
+TOP_RATE_AREAS_SQL = f"""
+WITH g AS ({sqltext.study_summary_sql()}),
+a AS (SELECT comuna, CAST(sum(total_casos) AS BIGINT) AS total_casos,
+             CAST(sum(total_hospitalizados) AS BIGINT) AS total_hospitalizados
+      FROM g GROUP BY comuna HAVING sum(total_casos) >= 20)
+SELECT comuna, total_casos, total_hospitalizados,
+       round((CAST(total_hospitalizados * 100 AS DOUBLE) / total_casos) * 10.0) / 10.0
+         AS tasa_hospitalizacion
+FROM a ORDER BY tasa_hospitalizacion DESC, comuna ASC LIMIT 10"""
+TOP_AREA_YEARS_SQL = f"""
+SELECT comuna, year, total_casos, total_hospitalizados, pct_hospitalizados, edad_promedio
+FROM ({sqltext.study_summary_sql()})
+ORDER BY year DESC, total_casos DESC, comuna ASC LIMIT 20"""
+SEX_SHARE_BY_YEAR_SQL = f"""
+WITH a AS (SELECT year, CAST(sum(casos_masculino) AS BIGINT) AS total_masculino,
+                  CAST(sum(casos_femenino) AS BIGINT) AS total_femenino,
+                  sum(total_casos) AS t
+           FROM ({sqltext.study_summary_sql()}) GROUP BY year)
+SELECT year, total_masculino, total_femenino,
+       CASE WHEN t = 0 THEN NULL ELSE
+         round((CAST(total_masculino * 100 AS DOUBLE) / t) * 10.0) / 10.0 END AS pct_masculino,
+       CASE WHEN t = 0 THEN NULL ELSE
+         round((CAST(total_femenino * 100 AS DOUBLE) / t) * 10.0) / 10.0 END AS pct_femenino
+FROM a ORDER BY year"""
+ANNUAL_TREND_SQL = f"""
+SELECT year, CAST(sum(total_casos) AS BIGINT) AS casos_total,
+       CAST(sum(total_hospitalizados) AS BIGINT) AS hospitalizados_total,
+       round(avg(edad_promedio) * 10.0) / 10.0 AS edad_promedio_global
+FROM ({sqltext.study_summary_sql()}) GROUP BY year ORDER BY year"""
+TOP_AREAS_SQL = f"""
+SELECT comuna, CAST(count(*) AS BIGINT) AS n FROM ({sqltext.study_silver_sql()})
+GROUP BY comuna ORDER BY n DESC, comuna ASC LIMIT 10"""
+YEARS_AVAILABLE_SQL = f"""
+SELECT DISTINCT year FROM ({sqltext.study_silver_sql()}) WHERE year IS NOT NULL ORDER BY year"""
+RISK_PROFILE_YES_COUNT_SQL = f"""
+SELECT id, comuna, year, pac_hos, yes_count,
+       CASE WHEN yes_count <= 2 THEN 'bajo' WHEN yes_count <= 5 THEN 'medio' ELSE 'alto' END
+         AS nivel_riesgo
+FROM (SELECT *, CAST({" + ".join(
+    f"coalesce(CAST({sqltext.strip(sqltext.q(c))} = '1' AS INTEGER), 0)" for c in P.RISK_FLAGS)}
+    AS INTEGER) AS yes_count FROM ({sqltext.study_silver_sql()}))"""
+TABLE_PROFILE_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS n_rows, 49 AS n_columns,
+       CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM case_reports)) AS BIGINT)
+         AS duplicate_rows,
+       CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT {", ".join(
+           sqltext.q(c) for c in P.CASE_COLUMNS)} FROM case_reports)) AS BIGINT)
+         AS duplicate_content_rows
+FROM case_reports"""
