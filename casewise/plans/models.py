@@ -289,3 +289,23 @@ def study_hospitalisation_experiment(spark: SparkSession, tables_dir: str) -> Da
                       layer_path(spark, tables_dir, "experiment", "best_model_rows"))
     split.unpersist()
     return out
+
+
+def univariate_feature_selection(spark: SparkSession, tables_dir: str,
+                                 fpr: float = 0.05) -> DataFrame:
+    """Rank the eight study features by a one-way ANOVA F-test against hospitalisation.
+
+    Each feature gets its F value, p-value and rank; ``selected`` marks features whose
+    p-value is below ``fpr`` (MLlib's univariate selector in false-positive-rate mode).
+    """
+    from pyspark.ml.stat import ANOVATest
+
+    data = models.assemble(_study_matrix(spark, tables_dir), FEATURES)
+    result = ANOVATest.test(data, "features", "target", flatten=True).collect()
+    rows = [(FEATURES[r["featureIndex"]], float(r["fValue"]), float(r["pValue"]))
+            for r in result]
+    order = sorted(rows, key=lambda r: (r[2], -r[1], r[0]))
+    rank = {name: i + 1 for i, (name, _, _) in enumerate(order)}
+    out = [(name, f, p, rank[name], p < fpr) for name, f, p in rows]
+    return spark.createDataFrame(
+        out, "feature string, f_value double, p_value double, rank int, selected boolean")
