@@ -158,8 +158,8 @@ def current_cases_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     reports_df = case_reports(spark, tables_dir)
     batches = read_table(spark, tables_dir, "intake_batches").select("batch_id", "received_at")
-    cleaned = clean.lake_clean_values(reports_df.select(*P.CASE_COLUMNS, "batch_id"))
-    cleaned = cleaned.filter(clean.lake_row_kept()).join(batches, "batch_id")
+    kept = reports_df.select(*P.CASE_COLUMNS, "batch_id").filter(clean.lake_row_kept())
+    cleaned = clean.lake_clean_values(kept).join(batches, "batch_id")
     latest = cleaned.groupBy("id").agg(F.max(F.struct(
         "received_at", "batch_id", *P.CASE_COLUMNS)).alias("v"))
     out = latest.select(*[F.col(f"v.{c}").alias(c) for c in P.CASE_COLUMNS],
