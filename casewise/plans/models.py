@@ -298,10 +298,10 @@ def univariate_feature_selection(spark: SparkSession, tables_dir: str,
     Each feature gets its F value, p-value and rank; ``selected`` marks features whose
     p-value is below ``fpr`` (MLlib's univariate selector in false-positive-rate mode).
     """
-    from pyspark.ml.stat import ANOVATest
-
     data = models.assemble(_study_matrix(spark, tables_dir), FEATURES)
-    result = ANOVATest.test(data, "features", "target", flatten=True).collect()
+    # MLlib's ANOVA test has no Python wrapper; its JVM class is called directly.
+    anova = spark.sparkContext._jvm.org.apache.spark.ml.stat.ANOVATest
+    result = DataFrame(anova.test(data._jdf, "features", "target", True), spark).collect()
     rows = [(FEATURES[r["featureIndex"]], float(r["fValue"]), float(r["pValue"]))
             for r in result]
     order = sorted(rows, key=lambda r: (r[2], -r[1], r[0]))
