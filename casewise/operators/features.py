@@ -78,8 +78,12 @@ def minmax_scale(df: DataFrame, cols: Sequence[str], fit_on: DataFrame | None =
 
 
 def study_features(silver: DataFrame) -> DataFrame:
-    """The standardised eight-feature hospitalisation matrix with id and target."""
-    raw = study_raw_features(silver)
+    """The standardised eight-feature hospitalisation matrix with id and target.
+
+    The unscaled rows are materialised once in the checkpoint folder, so the statistics pass
+    and the scaling pass read them instead of recomputing Silver twice.
+    """
+    raw = study_raw_features(silver).checkpoint(eager=True)
     return standardize(raw, P.STUDY_FEATURES)
 
 
