@@ -37,11 +37,13 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: A block ends with the document that takes it over so many pieces of text.
-BLOCK_PIECES = 4_000_000
+BLOCK_PIECES = 5_000_000
 #: An owner forgets the words that it has encoded after so many, to bound its memory.
 KNOWN_WORDS = 1_000_000
 #: Positions of one word that travel together.
 RUN = 512
+#: Words with fewer positions than each of these are packed apart from the others.
+KINDS = (4, 24, 128, RUN)
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -86,7 +88,7 @@ class Pieces(dict):
         for word in found:
             self.flat.append(words.setdefault(word, len(words)))
         self.ends.append(len(self.flat))
-        self[piece] = number = len(self)
+        self[piece] = number = len(self.ends) - 2
         return number
 
     def of(self, text: str) -> np.ndarray:
@@ -95,11 +97,11 @@ class Pieces(dict):
             return np.array([self[text]], np.int32)
         return np.array([self[p] for p in text.replace(" ", "\0 ").split("\0")], np.int32)
 
-    def expand(self, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The words of a run of pieces, and how many each piece has."""
+    def expand(self, pieces: np.ndarray) -> np.ndarray:
+        """The words of a run of pieces."""
         ends = np.frombuffer(self.ends, np.int64)
         sizes = ends[pieces + 1] - ends[pieces]
-        return np.frombuffer(self.flat, np.int32)[ranges(ends[pieces], sizes)], sizes
+        return np.frombuffer(self.flat, np.int32)[ranges(ends[pieces], sizes)]
 
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -108,21 +110,30 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def pack(*parts) -> bytes:
-    return zstandard.compress(pickle.dumps(parts, 5), 3)
+    return zstandard.compress(pickle.dumps(parts, 5), 6)
 
 
 def unpack(data: bytes) -> tuple:
     return pickle.loads(zstandard.decompress(data))
 
 
-def to_planes(numbers: np.ndarray) -> bytes:
-    """32-bit numbers as four planes of bytes, which compress well when most are small."""
-    return np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+def to_planes(steps: np.ndarray, uses: np.ndarray) -> list[bytes]:
+    """Steps between positions, ``uses`` of them for each word, in compressed planes of bytes.
+
+    Steps are small for frequent words and large for others, so each kind is packed by itself.
+    """
+    kind = np.repeat(np.searchsorted(KINDS, uses, side="right"), uses)
+    planes = steps.astype("<u4").view(np.uint8).reshape(-1, 4)
+    return [zstandard.compress(np.ascontiguousarray(planes[kind == k, byte]).tobytes(), 6)
+            for k in range(len(KINDS) + 1) for byte in range(4)]
 
 
-def from_planes(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(4, -1).T
-    return np.ascontiguousarray(planes).view("<u4").ravel().astype(np.int64)
+def from_planes(data: list[bytes], uses: np.ndarray) -> np.ndarray:
+    kind = np.repeat(np.searchsorted(KINDS, uses, side="right"), uses)
+    planes = np.empty((len(kind), 4), np.uint8)
+    for i, plane in enumerate(data):
+        planes[kind == i // 4, i % 4] = np.frombuffer(zstandard.decompress(plane), np.uint8)
+    return planes.view("<u4").ravel().astype(np.int64)
 
 
 SHUFFLED = pa.schema([("owner", pa.int32()), ("block", pa.string()), ("docs", pa.binary()),
@@ -134,10 +145,14 @@ def deal_words(owners: int):
 
     def rows_of(ids: list, texts: list[np.ndarray], pieces: Pieces,
                 block: str) -> pa.RecordBatch:
-        words = list(pieces.words)
-        codes, sizes = pieces.expand(np.concatenate(texts))
-        ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum([len(t) for t in texts])]
-        counts = np.diff(ends, prepend=0)
+        pieces.clear()
+        texts = [pieces.expand(t) for t in texts]
+        counts = np.array([len(t) for t in texts])
+        words = sorted(pieces.words)  # neighbours are alike and compress well together
+        place = np.empty(len(words), np.int32)
+        place[[pieces.words[w] for w in words]] = np.arange(len(words), dtype=np.int32)
+        codes = place[np.concatenate(texts)]
+        del texts
         order = np.argsort(codes, kind="stable")
         uses = np.bincount(codes, minlength=len(words))
         runs = -(-uses // RUN)
@@ -159,7 +174,7 @@ def deal_words(owners: int):
             steps[offsets] = places[offsets]
             out.append((int(owner[mine[0]]), block, None,
                         pack([words[w] for w in word_of[mine]], n.astype(np.uint16),
-                             to_planes(steps))))
+                             to_planes(steps, n))))
         return pa.RecordBatch.from_arrays(
             [pa.array(c, f.type) for c, f in zip(zip(*out), SHUFFLED)], schema=SHUFFLED)
 
@@ -227,7 +242,7 @@ def put_back(id_type: pa.DataType):
             if not reply.is_valid:
                 continue
             tokens, sizes, uses, steps, kind = unpack(reply.as_py())
-            sizes, uses, steps = sizes.astype(np.int64), uses.astype(np.int64), from_planes(steps)
+            sizes, uses, steps = sizes.astype(np.int64), uses.astype(np.int64), from_planes(steps, uses)
             run = np.cumsum(steps)
             offsets = np.cumsum(uses) - uses
             places = run - np.repeat(run[offsets] - steps[offsets], uses)
