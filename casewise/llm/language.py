@@ -26,7 +26,7 @@ BUCKETS = 1 << 15
 #: n-gram length in bytes to the multiplier that hashes it.
 GRAMS = {2: 2654435761, 3: 2246822519, 4: 3266489917}
 #: At most so many labelled documents are used to train, dealt evenly over the languages.
-SAMPLE_DOCS = 3000
+SAMPLE_DOCS = 1200
 STEP_BYTES = 1 << 20
 
 
@@ -65,14 +65,15 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
-def labelled_sample(docs: DataFrame, size: int) -> pd.DataFrame:
-    """Up to ``size`` labelled documents, as many of each language as possible, as sparse bucket
-    counts (``lang``, ``buckets``, ``shares``); the choice depends on content only."""
+def labelled_sample(docs: DataFrame, size: int) -> list[tuple[str, np.ndarray, np.ndarray]]:
+    """About ``size`` labelled documents, and never over twice as many, as many of each language
+    as possible: language, buckets in use, and their shares of the text's n-grams.  The choice
+    and the order depend on content only."""
     usable = docs.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = {r["lang"]: r["n"] for r in
               usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not counts:
-        return pd.DataFrame({"lang": [], "buckets": [], "shares": []})
+        return []
     each = size / len(counts)
     share = F.create_map(*[F.lit(v) for lang, n in counts.items() for v in (lang, each / n)])
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
@@ -84,29 +85,25 @@ def labelled_sample(docs: DataFrame, size: int) -> pd.DataFrame:
             for text in frame["text"]:
                 count = sum(np.bincount(b, minlength=BUCKETS) for b in buckets_of(text))
                 used = np.flatnonzero(count)
-                rows.append((used.astype(np.int32), (count[used] / count.sum())))
+                rows.append((used.astype(np.uint16).tobytes(),
+                             (count[used] / count.sum()).astype(np.float32).tobytes()))
             yield pd.DataFrame({"lang": frame["lang"], "buckets": [r[0] for r in rows],
                                 "shares": [r[1] for r in rows]})
 
     found = chosen.select("lang", "text").mapInPandas(
-        features, "lang string, buckets array<int>, shares array<double>").toPandas()
-    return found.iloc[np.argsort([hash_row(b) for b in found["buckets"]], kind="stable")]
-
-
-def hash_row(buckets: np.ndarray) -> int:
-    """A fixed shuffle key, so that training doesn't depend on the order of rows."""
-    return int((np.asarray(buckets, np.uint64) * np.uint64(0x9E3779B97F4A7C15)).sum())
+        features, "lang string, buckets binary, shares binary")
+    return [(r["lang"], np.frombuffer(r["buckets"], np.uint16), np.frombuffer(
+        r["shares"], np.float32)) for r in found.orderBy(F.xxhash64("buckets"), "lang").collect()]
 
 
 def train(docs: DataFrame, size: int = SAMPLE_DOCS, width: int = 16, epochs: int = 8,
           rate: float = 20.0, seed: int = 1) -> LanguageModel:
     """Fits the model on ``text`` and ``lang`` of a bounded sample of ``docs``."""
     sample = labelled_sample(docs, size)
-    languages = sorted(set(sample["lang"]))
+    languages = sorted({lang for lang, *_ in sample})
     if not languages:
         return LanguageModel([UNKNOWN], np.zeros((BUCKETS, 1), np.float32), np.zeros(1))
-    rows = [(np.asarray(b), np.asarray(s), languages.index(lang)) for b, s, lang in
-            zip(sample["buckets"], sample["shares"], sample["lang"])]
+    rows = [(used, shares, languages.index(lang)) for lang, used, shares in sample]
     held, learn = rows[::5], [r for i, r in enumerate(rows) if i % 5] or rows
     rng = np.random.default_rng(seed)
     embed = rng.normal(0, 0.1, (BUCKETS, width))
