@@ -8,8 +8,9 @@ same beginning share the overlap counted so far, and a subtree is left as soon a
 of its sets can't reach the threshold.
 
 Groups of thousands of near copies never form all their pairs.  Equal sets are one node from the
-start.  Each node is first compared with the smallest node of each group it is in; only nodes
-that are not yet connected afterwards are compared with each other.
+start.  Each node is first compared with one hub of each group it is in, the node with most of
+its shingles in common with others, as the original of edited copies has.  Only nodes that are
+not yet connected afterwards are compared with each other.
 
 White space separates words and A-Z are lower-cased.  A document with fewer than five words has
 them all as its one shingle; one without words or text has none and links with nothing.
@@ -22,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,7 @@ WORDS = 5
 LEAST = 75
 #: Counters of shingle frequency; two shingles may share one, which only costs time.
 COUNTERS = 1 << 20
+SLICES = 64
 #: Words remembered per task before the memory is emptied.
 KNOWN_WORDS = 1_000_000
 #: Sets compared with one document in one step.
@@ -68,11 +71,11 @@ def node_of(found: np.ndarray) -> int:
 
 def measure(docs: DataFrame) -> DataFrame:
     """The stored nodes of ``docs``: rows with ``doc_id``, ``size``, ``node`` (null if empty), and
-    rows with a ``counter`` and how many shingles fell on it, where these are many."""
+    from each task rows with a ``slice`` of the counters and its ``counts`` of shingles."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, counts = WordHashes(), np.zeros(COUNTERS, np.int64)
-        names = ["doc_id", "size", "node", "counter"]
+        names = ["doc_id", "size", "node", "slice", "counts"]
         for batch in batches:
             sizes, nodes = [], []
             for text in batch.column("text"):
@@ -82,17 +85,36 @@ def measure(docs: DataFrame) -> DataFrame:
                 nodes.append(node_of(found) if len(found) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                 pa.nulls(len(sizes), pa.int64())], names=names)
-        common = np.flatnonzero(counts >= max(8, 4 * counts.mean()))
+                 pa.nulls(len(sizes), pa.int64()), pa.nulls(len(sizes), pa.binary())],
+                names=names)
+        parts = counts.astype(np.uint32).reshape(SLICES, -1)
+        none = pa.nulls(SLICES, pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [pa.nulls(len(common), pa.int64()), pa.array(counts[common]),
-             pa.nulls(len(common), pa.int64()), pa.array(common)], names=names)
+            [none, none, none, pa.array(np.arange(SLICES)),
+             pa.array([zstandard.compress(p.tobytes()) for p in parts])], names=names)
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return stored(rows.mapInArrow(read, "doc_id long, size long, node long, counter long"),
+    return stored(rows.mapInArrow(read, 
+        "doc_id long, size long, node long, slice long, counts binary"),
                   "jaccard-nodes")
 
 
+def shingle_ranks(measured: DataFrame) -> np.ndarray:
+    """The rank of each counter by how often it was hit, from 0 up to the mean."""
+
+    def add(rows: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(zstandard.decompress(x.as_py()), np.uint32).astype(np.int64)
+                    for x in rows["counts"])
+        return pa.table({"slice": rows["slice"][:1], "counts": pa.array([total.tobytes()])})
+
+    total = np.zeros((SLICES, COUNTERS // SLICES), np.int64)
+    for row in measured.filter("slice is not null").select("slice", "counts").groupBy(
+            "slice").applyInArrow(add, "slice long, counts binary").collect():
+        total[row["slice"]] = np.frombuffer(row["counts"], np.int64)
+    share = np.maximum(total.ravel() / max(total.mean(), 1.0), 1.0)
+    return np.minimum(8 * np.log2(share), 127).astype(np.int8)
+
+
 def ordered(found: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     """``found`` in the global order."""
     return found[np.lexsort((found, ranks[(found % np.uint64(COUNTERS)).astype(np.int64)]))]
@@ -104,8 +126,7 @@ def first_shingles(size: int) -> int:
 
 
 def shared_shingles(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
-    """(``shingle``, ``node``, ``size``, ``hub``): the first shingles that several nodes have;
-    ``hub`` is the smallest of these nodes."""
+    """(``shingle``, ``node``, ``size``): the first shingles that several nodes have."""
     owners = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shared_ranks = docs.sparkSession.sparkContext.broadcast(ranks)
     fields = ("shingles", "nodes", "sizes", "counts")
@@ -154,14 +175,13 @@ def shared_shingles(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
         start = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         length = np.diff(np.append(start, len(keys)))
         several = np.repeat(length > 1, length)
-        hubs = np.repeat(nodes[start], length)
         return pa.table({"shingle": keys[several], "node": nodes[several],
-                         "size": sizes[several].astype(np.int64), "hub": hubs[several]})
+                         "size": sizes[several].astype(np.int64)})
 
     dealt = docs.select("text").mapInArrow(
         deal, "owner long, " + ", ".join(f"{f} binary" for f in fields))
     return stored(dealt.groupBy("owner").applyInArrow(
-        group, "shingle long, node long, size long, hub long"), "jaccard-shared")
+        group, "shingle long, node long, size long"), "jaccard-shared")
 
 
 def enough_shared(shared: str, a: str, b: str) -> str:
@@ -172,6 +192,20 @@ def enough_shared(shared: str, a: str, b: str) -> str:
             f" - ceil({LEAST} * greatest({a}, {b}) / 100) + 1")
 
 
+def hub_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of a node and the hub of a group, if they share enough shingles."""
+    common = shared.groupBy("node").agg(
+        (F.count(F.lit(1)) / F.max("size")).alias("common"))
+    weighted = shared.join(common, "node")
+    hubs = weighted.groupBy("shingle").agg(
+        F.max(F.struct("common", "node", "size")).alias("hub"))
+    pairs = weighted.join(hubs, "shingle").groupBy(
+        F.col("node").alias("a"), F.col("hub.node").alias("b"), "size",
+        F.col("hub.size").alias("hub_size")).agg(F.count(F.lit(1)).alias("n"))
+    return pairs.filter(F.col("a") != F.col("b")).filter(
+        enough_shared("n", "size", "hub_size")).select("a", "b")
+
+
 def open_pairs(shared: DataFrame, linked: DataFrame) -> DataFrame:
     """Pairs (``a``, ``b``) of nodes in different components that share enough shingles."""
     placed = shared.join(linked, "node", "left").select(
@@ -297,17 +331,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """Per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``n_shingles``, ``component_id`` (the
     smallest id reachable by links, its own included) and the ``node`` of its set."""
     measured = measure(docs)
-    ranks = np.zeros(COUNTERS, np.int8)
-    for row in measured.filter("counter is not null").groupBy("counter").agg(
-            F.sum("size").alias("n")).collect():  # at most COUNTERS rows
-        ranks[row["counter"]] = int(row["n"]).bit_length()
-    nodes = measured.filter("counter is null").drop("counter")
+    ranks = shingle_ranks(measured)
+    nodes = measured.filter("slice is null").select("doc_id", "size", "node")
     shared = shared_shingles(docs, ranks)
-    own = nodes.filter("node is not null").groupBy("node").agg(F.max("size").alias("hub_size"))
-    stars = shared.filter("node <> hub").groupBy("node", "hub", "size").agg(
-        F.count(F.lit(1)).alias("n")).join(own.withColumnRenamed("node", "hub"), "hub")
-    stars = stored(stars.filter(enough_shared("n", "size", "hub_size")).select(
-        F.col("node").alias("a"), F.col("hub").alias("b")), "jaccard-stars")
+    stars = stored(hub_pairs(shared), "jaccard-stars")
     links = link(docs, nodes, stars, ranks)
     rest = stored(open_pairs(shared, components(links)), "jaccard-pairs")
     linked = components(links.unionByName(link(docs, nodes, rest, ranks)))
