@@ -211,7 +211,7 @@ def _study_value_sql(c: str, markers: Sequence[str]) -> str:
     if c == "edad":
         return parse_double_sql(f"({nulled})")
     if c == "pac_hos":
-        return f"CAST({whole_number_sql('(' + nulled + ')')} AS INT)"
+        return f"try_cast({whole_number_sql('(' + nulled + ')')} AS INT)"
     if c == "year":
         return whole_number_sql(f"({nulled})")
     if c == "sexo":

@@ -19,6 +19,7 @@ from casewise import presets as P
 from casewise.functions.dates import parse_dayfirst
 from casewise.functions.text import flag_yes, ident, lit_sql, strip_ws_sql
 from casewise.operators.explore import age_band
+from casewise.session import shared_root
 
 STUDY_BANDS = ("joven_18_25", "adulto_26_35", "adulto_36_50", "mayor_51")
 
@@ -83,6 +84,7 @@ def study_features(silver: DataFrame) -> DataFrame:
     The unscaled rows are materialised once in the checkpoint folder, so the statistics pass
     and the scaling pass read them instead of recomputing Silver twice.
     """
+    shared_root(silver.sparkSession)
     raw = study_raw_features(silver).checkpoint(eager=True)
     return standardize(raw, P.STUDY_FEATURES)
 

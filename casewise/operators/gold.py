@@ -106,7 +106,7 @@ def risk_profile_lake(silver: DataFrame, flags: Sequence[str] = P.RISK_FLAGS,
     present_flags = [c for c in flags if c in silver.columns]
     present_methods = [c for c in methods if c in silver.columns]
     out = silver.withColumns({
-        "puntaje_riesgo": factor_score(present_flags).cast("int"),
+        "puntaje_riesgo": factor_score(present_flags).try_cast("int"),
         "metodo_intento": first_active_flag(present_methods),
     })
     out = out.withColumn("nivel_riesgo", score_level(F.col("puntaje_riesgo")))
@@ -116,7 +116,7 @@ def risk_profile_lake(silver: DataFrame, flags: Sequence[str] = P.RISK_FLAGS,
 def risk_profile_study(silver: DataFrame, flags: Sequence[str] = P.RISK_FLAGS) -> DataFrame:
     """Study per-case profile: summed codes and a level for scores in (-1, 100]."""
     present = [c for c in flags if c in silver.columns]
-    score = factor_score(present, reader=parse_double_sql).cast("int")
+    score = factor_score(present, reader=parse_double_sql).try_cast("int")
     out = silver.withColumn("puntaje_riesgo", score)
     out = out.withColumn("nivel_riesgo",
                          score_level(F.col("puntaje_riesgo"), lower=-1, upper=100))

@@ -139,7 +139,7 @@ def silver_retention_compaction(spark: SparkSession, tables_dir: str, keep_years
     the whole target, so folders of years outside the window disappear.
     """
     silver = clean.silver_lake(bronze_cases(spark, tables_dir))
-    silver = silver.withColumn("year_part", parse_whole("year").cast("int"))
+    silver = silver.withColumn("year_part", parse_whole("year").try_cast("int"))
     years = (silver.select("year_part").filter(F.col("year_part") <= max_year).distinct()
              .orderBy(F.col("year_part").desc()).limit(keep_years))
     kept_years = [r[0] for r in years.collect()]

@@ -177,29 +177,19 @@ def _labelled_clusters(spark: SparkSession, tables_dir: str, k: int):
     return models.kmeans_labels(data, k, 10)
 
 
-def silhouette_estimate(spark: SparkSession, tables_dir: str,
-                        exact_limit: int = 20000, sample_rows: int = 20000) -> DataFrame:
-    """Euclidean silhouette of the k = 2 clustering over all rows.
-
-    Exact while the number of distinct vectors is at most ``exact_limit``; beyond it a
-    hash-chosen sample of about ``sample_rows`` distinct vectors is scored against every row.
-    """
+def silhouette_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact Euclidean silhouette of the k = 2 clustering over all rows."""
     labelled, _, _ = _labelled_clusters(spark, tables_dir, 2)
-    distinct = labelled.select(*FEATURES, "cluster").distinct().count()
-    fraction = None if distinct <= exact_limit else sample_rows / distinct
-    return knn.silhouette(labelled, FEATURES, "cluster", fraction)
+    return knn.silhouette(labelled, FEATURES, "cluster")
 
 
-def choose_cluster_count(spark: SparkSession, tables_dir: str, ks=range(2, 9),
-                         exact_limit: int = 20000, sample_rows: int = 20000) -> DataFrame:
+def choose_cluster_count(spark: SparkSession, tables_dir: str, ks=range(2, 9)) -> DataFrame:
     """Inertia and silhouette for each k; the first k with the best silhouette is chosen."""
     data = models.assemble(_study_matrix(spark, tables_dir), FEATURES).cache()
-    distinct = data.select(*FEATURES).distinct().count()
-    fraction = None if distinct <= exact_limit else sample_rows / distinct
     rows = []
     for k in ks:
         labelled, cost, _ = models.kmeans_labels(data, k, 10)
-        sil = knn.silhouette(labelled, FEATURES, "cluster", fraction).first()["silhouette"]
+        sil = knn.silhouette(labelled, FEATURES, "cluster").first()["silhouette"]
         rows.append((int(k), float(cost), float(sil) if sil is not None else None))
     best = max(r[2] for r in rows if r[2] is not None)
     chosen = next(r[0] for r in rows if r[2] == best)

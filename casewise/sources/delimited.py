@@ -17,6 +17,7 @@ from casewise.functions.text import WHITESPACE, lit_sql
 
 # Candidate delimiters in tie-break order.
 SEPARATORS = (";", ",", "|", "\t")
+END_MARK = "\u0001end"
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str = ";", infer: bool = False,
@@ -56,20 +57,19 @@ def separator_expr(line: Column) -> Column:
     return expr
 
 
-def split_fields(line: Column, sep: Column, width: int, empty_as_null: bool) -> Column:
-    """Split ``line`` on the per-row ``sep`` with CSV quoting; an array of ``width`` fields,
-    null past the end of the line."""
+def split_fields(df: DataFrame, line: Column, sep: Column, width: int) -> DataFrame:
+    """``df`` with ``_fields``: ``line`` split on the per-row ``sep`` with CSV quoting, as an array
+    of ``width`` fields, null where empty and past the end of the line.
+
+    The parsed line is a column of its own, so that it is parsed once and not once per field.
+    """
     schema = ", ".join(f"f{i} STRING" for i in range(width))
-    options = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-    if not empty_as_null:
-        options["nullValue"] = "\u0000"
-        options["emptyValue"] = ""
-    branches = None
+    parsed = F.lit(None)
     for s in SEPARATORS:
-        parsed = F.from_csv(line, schema, {**options, "sep": s})
-        arr = F.array(*[parsed[f"f{i}"] for i in range(width)])
-        branches = F.when(sep == s, arr) if branches is None else branches.when(sep == s, arr)
-    return branches
+        options = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "sep": s}
+        parsed = F.when(sep == s, F.from_csv(line, schema, options)).otherwise(parsed)
+    fields = F.array(*[F.col("_parsed")[f"f{i}"] for i in range(width)])
+    return df.withColumn("_parsed", parsed).withColumn("_fields", fields).drop("_parsed")
 
 
 def normalised_name(field: Column) -> Column:
@@ -95,9 +95,13 @@ def sniff_batches(lines: DataFrame, batch_col: str = "batch_id", line_no_col: st
         F.length("header") - F.length(F.replace(F.col("header"), F.col("sep"), F.lit(""))) + 1
     ).alias("w")).first()
     width = max(int(width_row["w"] or 1), 1)
-    fields = split_fields(F.col("header"), F.col("sep"), width, empty_as_null=False)
-    present = F.filter(fields, lambda f: f.isNotNull())
-    columns = F.transform(present, lambda f: normalised_name(f))
+    # A mark after the last name shows how many there are, blank ones included.
+    marked = F.concat(F.coalesce("header", F.lit("")), F.col("sep"), F.lit(END_MARK))
+    per_file = split_fields(per_file.fillna({"sep": SEPARATORS[0]}), marked, F.col("sep"),
+                            width + 1)
+    names = F.slice("_fields", F.lit(1), F.greatest(
+        F.array_position("_fields", F.lit(END_MARK)).cast("int") - 1, F.lit(0)))
+    columns = F.transform(names, lambda f: normalised_name(F.coalesce(f, F.lit(""))))
     header_empty = (F.col("header") != "").cast("int")
     return per_file.select(
         batch_col, "sep",
@@ -124,8 +128,8 @@ def parse_batches(lines: DataFrame, sniffed: DataFrame, out_columns: Sequence[st
             .filter((F.col(line_no_col) > F.col("_header_no")) & (F.col(line_col) != ""))
             .join(readable, batch_col))
     width = sniffed.agg(F.max("n_columns")).first()[0] or 1
-    fields = split_fields(F.col(line_col), F.col("sep"), int(width), empty_as_null=True)
-    parsed = data.select(batch_col, line_no_col, "columns", fields.alias("_fields"))
+    parsed = split_fields(data, F.col(line_col), F.col("sep"), int(width)).select(
+        batch_col, line_no_col, "columns", "_fields")
     values = {}
     for name in out_columns:
         pos = F.array_position(F.col("columns"), F.lit(name))

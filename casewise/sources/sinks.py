@@ -21,7 +21,8 @@ def write_partitioned(df: DataFrame, path: str, by: list[str] | tuple[str, ...],
                       max_files: int | None = None) -> DataFrame:
     """Replace ``path`` with ``df`` laid out as one folder per value of ``by``.
 
-    Rows are shuffled on the partition columns first so that each folder gets few files;
+    Rows are shuffled on the partition columns first so that each folder gets few files; a
+    value with very many rows, such as null, is split over several tasks;
     with ``max_files`` each value is spread over at most that many files by a salt.
     """
     from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ def write_partitioned(df: DataFrame, path: str, by: list[str] | tuple[str, ...],
         salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(max_files))
         out = df.repartition(*[F.col(c) for c in cols], salt)
     else:
-        out = df.repartition(*[F.col(c) for c in cols])
+        out = df.hint("rebalance", *cols)
     out.write.mode("overwrite").partitionBy(*cols).parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -54,9 +55,11 @@ def register_external_table(spark: SparkSession, name: str, path: str,
                             partitioned: bool = False) -> bool:
     """Declare ``name`` over the Parquet at ``path`` unless it already exists.
 
-    The schema is taken from the written files.  Returns True when the table was created.
+    The schema is taken from the written files.  A table that exists is refreshed, as its files
+    may have been replaced.  Returns True when the table was created.
     """
     if spark.catalog.tableExists(name):
+        spark.catalog.refreshTable(name)
         return False
     spark.catalog.createTable(name, path=path, source="parquet")
     if partitioned:
