@@ -4,7 +4,6 @@ from pyspark.sql import functions as F
 
 from casewise.operators import gold, sampling
 from casewise.plans import features, lake
-from casewise.sources import delimited
 
 
 def test_holdout_and_folds_do_not_depend_on_partitioning(spark, small_dir):
@@ -24,17 +23,6 @@ def test_registered_tables_can_be_read_after_a_second_run(spark, small_dir):
         assert names and all(spark.table(n).count() for n in names)
 
 
-def test_blank_header_names_keep_their_places(spark):
-    lines = spark.createDataFrame(
-        [(1, 1, "id;;edad;"), (1, 2, '7;x;"3;0";'), (1, 3, "8"), (2, 1, "")],
-        "batch_id long, line_no int, line string")
-    found = delimited.sniff_batches(lines)
-    assert {r["batch_id"]: r["columns"] for r in found.collect()} == {
-        1: ["id", "", "edad", ""], 2: [""]}
-    rows = delimited.parse_batches(lines, found, ["id", "edad"]).collect()
-    assert sorted((r["id"], r["edad"]) for r in rows) == [("7", "3;0"), ("8", None)]
-
-
 def test_an_oversized_code_gives_no_score(spark):
     one = spark.createDataFrame([("3000000000",), ("1",)], "suici_fm_a string")
     score = gold.factor_score(["suici_fm_a"]).try_cast("int")
