@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casewise.llm.common import stored, table
@@ -184,12 +184,18 @@ def shared_shingles(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
         group, "shingle long, node long, size long"), "jaccard-shared")
 
 
+def least_shared(a: str, b: str) -> str:
+    """How many of their first shingles similar sets of sizes ``a`` and ``b`` share at least:
+    those after the first of either set add at most its other shingles."""
+    return (f"(ceil({LEAST} * ({a} + {b}) / {100 + LEAST})"
+            f" - ceil({LEAST} * greatest({a}, {b}) / 100) + 1)")
+
+
 def enough_shared(shared: str, a: str, b: str) -> str:
     """Whether sets of sizes ``a`` and ``b`` that share so many of their first shingles may be
-    similar: those after the first of either set add at most its other shingles."""
-    total = f"ceil({LEAST} * ({a} + {b}) / {100 + LEAST})"
-    return (f"100 * least({a}, {b}) >= {LEAST} * greatest({a}, {b}) and {shared} >= {total}"
-            f" - ceil({LEAST} * greatest({a}, {b}) / 100) + 1")
+    similar."""
+    return (f"100 * least({a}, {b}) >= {LEAST} * greatest({a}, {b})"
+            f" and {shared} >= {least_shared(a, b)}")
 
 
 def hub_pairs(shared: DataFrame) -> DataFrame:
@@ -207,18 +213,32 @@ def hub_pairs(shared: DataFrame) -> DataFrame:
 
 
 def open_pairs(shared: DataFrame, linked: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) of nodes in different components that share enough shingles."""
+    """Pairs (``a``, ``b``) of nodes in different components that may be similar.
+
+    Similar nodes share several of their first shingles, at least ``least_shared``.  So they also
+    meet at the rarest of these, where each has enough commoner ones left.  A node therefore stays
+    away from its commonest shingles, which a large group of copies has, unless others there
+    differ from it in size.
+    """
     placed = shared.join(linked, "node", "left").select(
         "shingle", "node", "size", F.coalesce("component", "node").alias("component"))
     several = placed.groupBy("shingle").agg(
-        F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    placed = placed.join(several.select("shingle"), "shingle", "left_semi")
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.count(F.lit(1)).alias("nodes"), F.min("size").alias("smallest"),
+        F.max("size").alias("largest")).filter("low < high").drop("low", "high")
+    commonest = Window.partitionBy("node").orderBy(F.desc("nodes"), "shingle")
+    # The fewest are needed with partners that differ most in size; rounding may add one.
+    smallest = f"greatest(smallest, floor({LEAST} * size / 100))"
+    largest = f"least(largest, ceil(100 * size / {LEAST}))"
+    least = F.expr(f"least({least_shared('size', smallest)}, {least_shared('size', largest)}) - 1")
+    placed = placed.join(several, "shingle").withColumn(
+        "place", F.row_number().over(commonest)).filter(F.col("place") >= least)
     owners = 4 * int(shared.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def pair(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("shingle", "ascending"), ("component", "ascending")])
-        key, node, size, part = (rows[c].to_numpy() for c in
-                                 ("shingle", "node", "size", "component"))
+        key, node, size, part, place = (rows[c].to_numpy() for c in (
+            "shingle", "node", "size", "component", "place"))
         # Each node meets those of its shingle that belong to a later component.
         change = np.flatnonzero(np.append((key[1:] != key[:-1]) | (part[1:] != part[:-1]), True))
         ends = np.flatnonzero(np.append(key[1:] != key[:-1], True)) + 1
@@ -233,21 +253,18 @@ def open_pairs(shared: DataFrame, linked: DataFrame) -> DataFrame:
             left = np.repeat(mine, count)
             right = np.arange(count.sum()) + np.repeat(after[mine] - np.cumsum(count) + count,
                                                        count)
-            near = 100 * np.minimum(size[left], size[right]) >= LEAST * np.maximum(
-                size[left], size[right])
-            left, right = left[near], right[near]
-            low = np.minimum(node[left], node[right])
-            high = np.maximum(node[left], node[right])
-            sizes = size[left] + size[right], np.maximum(size[left], size[right])
-            pairs = pa.table({"a": low, "b": high, "both": sizes[0], "large": sizes[1]})
-            out.append(pairs.group_by(["a", "b", "both", "large"]).aggregate([([], "count_all")])
-                       .rename_columns(["a", "b", "both", "large", "n"]))
+            small = np.minimum(size[left], size[right])
+            large = np.maximum(size[left], size[right])
+            least = -(-LEAST * (small + large) // (100 + LEAST)) + -LEAST * large // 100 + 1
+            near = (100 * small >= LEAST * large) & (
+                np.minimum(place[left], place[right]) >= least)
+            left, right = node[left[near]], node[right[near]]
+            out.append(pa.table({"a": np.minimum(left, right), "b": np.maximum(left, right)})
+                       .group_by(["a", "b"]).aggregate([]))
         return pa.concat_tables(out)
 
-    pairs = placed.withColumn("owner", F.pmod(F.xxhash64("shingle"), F.lit(owners))).groupBy(
-        "owner").applyInArrow(pair, "a long, b long, both long, large long, n long")
-    return pairs.groupBy("a", "b", "both", "large").agg(F.sum("n").alias("n")).filter(
-        enough_shared("n", "(both - large)", "large")).select("a", "b")
+    return placed.withColumn("owner", F.pmod(F.xxhash64("shingle"), F.lit(owners))).groupBy(
+        "owner").applyInArrow(pair, "a long, b long").distinct()
 
 
 def tree_overlaps(asked: np.ndarray, sets: list[bytes]) -> Iterator[int]:
