@@ -95,14 +95,17 @@ def describe_numeric(df: DataFrame, cols: Sequence[str], digits: int = 2) -> Dat
 
 
 def box_stats(df: DataFrame, col: str, by: str) -> DataFrame:
-    """Quartiles per group, whiskers at the last values within 1.5 IQR, and outlier counts."""
+    """Quartiles per group, whiskers at the last values within 1.5 IQR, and outlier counts.
+
+    ``by`` is a coded column: its few values are broadcast to the rows.
+    """
     quart = df.groupBy(by).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile(col, [0.25, 0.5, 0.75]).alias("_q"),
     ).select(by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
              F.col("_q")[2].alias("q3"))
     quart = quart.withColumn("iqr", F.col("q3") - F.col("q1"))
-    joined = df.select(by, col).join(quart.select(by, "q1", "q3", "iqr"), by)
+    joined = df.select(by, col).join(F.broadcast(quart.select(by, "q1", "q3", "iqr")), by)
     x = F.col(col)
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")
@@ -110,7 +113,7 @@ def box_stats(df: DataFrame, col: str, by: str) -> DataFrame:
         F.min(F.when(x >= lo_fence, x)).alias("whisker_low"),
         F.max(F.when(x <= hi_fence, x)).alias("whisker_high"),
     )
-    outliers = joined.join(whiskers, by).groupBy(by).agg(
+    outliers = joined.join(F.broadcast(whiskers), by).groupBy(by).agg(
         F.count_if((x < F.col("whisker_low")) | (x > F.col("whisker_high"))).alias("n_outliers"))
     return (quart.join(whiskers, by).join(outliers, by)
             .select(by, F.col("n").cast("bigint"), "q1", "median", "q3", "whisker_low",

@@ -102,7 +102,7 @@ def silver_rejects_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def approx_distinct_cases_by_area_year(spark: SparkSession, tables_dir: str,
-                                       rsd: float = 0.02) -> DataFrame:
+                                       rsd: float = 0.01) -> DataFrame:
     """Approximate distinct case ids per (area, year) with HyperLogLog++ (``rsd`` target)."""
     silver = clean.silver_lake(bronze_cases(spark, tables_dir))
     return silver.groupBy("comuna", "year").agg(

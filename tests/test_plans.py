@@ -3,6 +3,7 @@ partition pruning for the recent-sales report."""
 
 import os
 
+from casewise.operators import decide, explore
 from casewise.plans import lake, sales, study
 
 
@@ -26,3 +27,27 @@ def test_recent_sales_prune_date_folders(spark, small_dir):
     plan = _plan(out)
     assert "PartitionFilters: [isnotnull(date" in plan
     assert os.path.basename(small_dir) == "sf0.001"
+
+
+def test_decisions_broadcast_the_table_of_models(spark):
+    predictions = spark.createDataFrame(
+        [(1, "a", "KNN", 0.4), (2, "b", "KNN", 0.6), (3, "c", "other", 0.6)],
+        "pred_id int, case_id string, modelo string, prob_1 double")
+    flags = spark.createDataFrame([("a", 0, False)], "_case_id string, score int, combo boolean")
+    base = spark.createDataFrame([("KNN", 0.5)], "modelo string, threshold double")
+    out = decide.decide(predictions, flags, base)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # only what the job asks for
+    try:
+        assert _plan(out.select("pred_id", "base")).count("BroadcastHashJoin") == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted((r["pred_id"], r["base"]) for r in out.collect()) == [
+        (1, 0.5), (2, 0.5), (3, None)]
+
+
+def test_box_statistics_by_group(spark):
+    rows = [("1", float(x)) for x in (1, 2, 3, 4, 100)] + [("2", 7.0), ("2", None)]
+    got = explore.box_stats(spark.createDataFrame(rows, "g string, x double"), "x", "g")
+    found = {r["g"]: tuple(r)[2:] for r in got.collect()}
+    assert found == {"1": (2.0, 3.0, 4.0, 1.0, 4.0, 1), "2": (7.0, 7.0, 7.0, 7.0, 7.0, 0)}
