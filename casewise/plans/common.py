@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from casewise import presets as P
-from casewise.session import run_folder
+from casewise.session import run_folder, shared_root
 from casewise.sources.tables import read_table
 
 
@@ -29,4 +29,5 @@ def layer_path(spark: SparkSession, tables_dir: str, *parts: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder, so later actions reuse it and a
     lost executor does not force recomputation from the sources."""
+    shared_root(df.sparkSession)
     return df.checkpoint(eager=True)

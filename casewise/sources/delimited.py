@@ -1,9 +1,8 @@
 """Delimited text: files on storage, and delivered files held as one row per text line.
 
 Delivered files do not declare their delimiter.  The header decides it: whichever of
-semicolon, comma, pipe and tab occurs most often, ties going in that order.  Lines are parsed
-with Spark's own CSV parser (``from_csv``), so quoted fields may hold the delimiter, and every
-value stays text.
+semicolon, comma, pipe and tab occurs most often, ties going in that order.  Quoted fields may
+hold the delimiter, and every value stays text.
 """
 
 from __future__ import annotations
@@ -56,20 +55,19 @@ def separator_expr(line: Column) -> Column:
     return expr
 
 
-def split_fields(line: Column, sep: Column, width: int, empty_as_null: bool) -> Column:
-    """Split ``line`` on the per-row ``sep`` with CSV quoting; an array of ``width`` fields,
-    null past the end of the line."""
-    schema = ", ".join(f"f{i} STRING" for i in range(width))
-    options = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-    if not empty_as_null:
-        options["nullValue"] = "\u0000"
-        options["emptyValue"] = ""
-    branches = None
-    for s in SEPARATORS:
-        parsed = F.from_csv(line, schema, {**options, "sep": s})
-        arr = F.array(*[parsed[f"f{i}"] for i in range(width)])
-        branches = F.when(sep == s, arr) if branches is None else branches.when(sep == s, arr)
-    return branches
+def split_fields(line: Column, sep: Column) -> Column:
+    """The fields of ``line``, split on the per-row ``sep``: an array, empty fields included.
+
+    A field in double quotes may hold ``sep``, and doubled quotes stand for one; a quote that is
+    never closed runs to the end of the line.
+    """
+    quoted, plain = F.lit(']("(?:[^"]++|"")*+"?[^'), F.lit("]*|[^")
+    pattern = F.concat(F.lit("["), sep, quoted, sep, plain, sep, F.lit("]*)"))
+    # With a separator before the first field, every field starts with one.
+    fields = F.regexp_extract_all(F.concat(sep, line), pattern, F.lit(1))
+    return F.transform(fields, lambda f: F.when(
+        f.startswith('"'), F.replace(F.regexp_replace(f, '^"|"$', ""), F.lit('""'), F.lit('"')))
+        .otherwise(f))
 
 
 def normalised_name(field: Column) -> Column:
@@ -90,19 +88,14 @@ def sniff_batches(lines: DataFrame, batch_col: str = "batch_id", line_no_col: st
         F.count(F.lit(1)).alias("_lines"),
         F.count_if(F.col(line_col) != "").alias("_non_empty"),
     )
-    per_file = per_file.withColumn("sep", separator_expr(F.col("header")))
-    width_row = per_file.agg(F.max(
-        F.length("header") - F.length(F.replace(F.col("header"), F.col("sep"), F.lit(""))) + 1
-    ).alias("w")).first()
-    width = max(int(width_row["w"] or 1), 1)
-    fields = split_fields(F.col("header"), F.col("sep"), width, empty_as_null=False)
-    present = F.filter(fields, lambda f: f.isNotNull())
-    columns = F.transform(present, lambda f: normalised_name(f))
+    per_file = per_file.withColumn("sep", separator_expr(F.col("header"))).withColumn(
+        "columns", F.transform(split_fields(F.col("header"), F.col("sep")), normalised_name))
+    columns = F.col("columns")
     header_empty = (F.col("header") != "").cast("int")
     return per_file.select(
         batch_col, "sep",
         F.size(columns).cast("int").alias("n_columns"),
-        columns.alias("columns"),
+        "columns",
         (F.size(columns) > 1).alias("readable"),
         (F.col("_non_empty") - header_empty).cast("bigint").alias("data_lines"),
     )
@@ -123,13 +116,13 @@ def parse_batches(lines: DataFrame, sniffed: DataFrame, out_columns: Sequence[st
     data = (lines.join(header_no, batch_col)
             .filter((F.col(line_no_col) > F.col("_header_no")) & (F.col(line_col) != ""))
             .join(readable, batch_col))
-    width = sniffed.agg(F.max("n_columns")).first()[0] or 1
-    fields = split_fields(F.col(line_col), F.col("sep"), int(width), empty_as_null=True)
-    parsed = data.select(batch_col, line_no_col, "columns", fields.alias("_fields"))
+    parsed = data.select(batch_col, line_no_col, "columns",
+                         split_fields(F.col(line_col), F.col("sep")).alias("_fields"))
     values = {}
     for name in out_columns:
         pos = F.array_position(F.col("columns"), F.lit(name))
-        values[name] = F.when(pos > 0, F.try_element_at(F.col("_fields"), pos.cast("int")))
+        values[name] = F.when(pos > 0, F.nullif(
+            F.try_element_at(F.col("_fields"), pos.cast("int")), F.lit("")))
     return parsed.select(*[v.alias(k) for k, v in values.items()],
                          F.col(batch_col).cast("bigint").alias(batch_col),
                          F.col(line_no_col).cast("int").alias(line_no_col))
