@@ -21,11 +21,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from casewise.llm.common import stored, table
 from casewise.llm.components import components
@@ -36,6 +38,8 @@ LEAST = 75
 #: Counters of shingle frequency; two shingles may share one, which only costs time.
 COUNTERS = 1 << 20
 SLICES = 64
+#: Bits that mark documents whose texts are needed; documents that share one only cost time.
+MARKS = 1 << 26
 #: Words remembered per task before the memory is emptied.
 KNOWN_WORDS = 1_000_000
 #: Sets compared with one document in one step.
@@ -320,11 +324,33 @@ def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         traverse, "a long, b long")
 
 
+def marked(ids: DataFrame, among: DataFrame, name: str) -> DataFrame:
+    """The rows of ``among`` whose column ``name`` may be in the one column of ``ids``.
+
+    One bit per hashed id, ``MARKS`` in all, so that most texts needn't be shuffled to a join.
+    """
+    def spot(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(MARKS))
+
+    at = ids.select((spot(ids.columns[0]) + 1).alias("at"))  # Spark's bitmaps count from 1
+    bits = np.zeros((MARKS // 32768, 4096), np.uint8)
+    for number, part in at.groupBy(F.bitmap_bucket_number("at")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position("at"))).collect():
+        bits[number - 1] = np.frombuffer(part, np.uint8)
+    shared_bits = among.sparkSession.sparkContext.broadcast(bits.ravel())
+
+    @F.pandas_udf(BooleanType())
+    def is_marked(spots: pd.Series) -> pd.Series:
+        return pd.Series(shared_bits.value[spots // 8] >> (spots % 8) & 1 == 1)
+
+    return among.filter(is_marked(spot(name)))
+
+
 def sets_of(docs: DataFrame, nodes: DataFrame, wanted: DataFrame, ranks: np.ndarray) -> DataFrame:
     """The stored (``node``, ``set``) of the nodes ``wanted``, most common shingles first."""
     shared_ranks = docs.sparkSession.sparkContext.broadcast(ranks)
-    chosen = nodes.join(wanted, "node", "left_semi").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"))
+    chosen = stored(nodes.join(wanted, "node", "left_semi").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id")), "jaccard-chosen")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -336,7 +362,8 @@ def sets_of(docs: DataFrame, nodes: DataFrame, wanted: DataFrame, ranks: np.ndar
                 [pa.array(known, pa.int64()), batch.column("node"), pa.array(data, pa.binary())],
                 names=["node", "wanted", "set"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    texts = marked(chosen.select("doc_id"), docs.select(
+        F.col("doc_id").cast("long").alias("id"), "text"), "id")
     joined = texts.join(chosen, F.col("id").eqNullSafe(F.col("doc_id"))).select("text", "node")
     found = joined.mapInArrow(read, "node long, wanted long, set binary")
     # Rows with a repeated id may have other texts.
