@@ -124,6 +124,20 @@ def test_lines_lose_repeated_passages_only(docs):
     assert sorted(r["doc_id"] for r in left.collect()) == [1, 3]
 
 
+def test_lines_lose_whole_passages_of_short_lines(docs):
+    """Wherever a passage of fifty words or more stands, all its lines go and no others."""
+    rows, want = [], {}
+    for n in range(40):
+        size = 2 + n % 9
+        passage = [" ".join(f"s{n}.{k}.{w}" for w in range(-(-54 // size))) for k in range(size)]
+        passage.insert(1, "")
+        rows.append((n, "\n".join([f"before {n}", *passage, f"after {n}"])))
+        rows.append((100 + n, "\n".join([f"other {n}", "start", *passage, f"end {n}"])))
+        want |= {n: rows[-2][1], 100 + n: f"other {n}\nstart\nend {n}"}
+    found = lines.drop_repeated_passages(docs(rows)).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == want
+
+
 def test_language_is_learned_and_odd_texts_are_unknown(docs):
     def sample(words, start):
         return [(i, " ".join(words[(i * k + k * k) % len(words)] for k in range(1, 30)))
