@@ -3,9 +3,9 @@
 Where a rule fits, it decides.  The other URLs are judged by what the rules say about similar
 ones.  Per host, path segments that vary become wildcards: segments with digits at once, and
 sibling branches whose labelled shares do not differ by more than chance are merged into one.
-A template is rejected when the share of blocked URLs under it, smoothed towards that of the
-same template over all hosts, is high enough.  A URL that no labelled template resembles is
-allowed.
+A template is rejected when enough URLs of its own host are labelled under it and the share of
+blocked ones, smoothed towards that of all labelled URLs, is high enough.  What the rules say about
+one host therefore never blocks another.  All other URLs are allowed.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"),
 REJECT_SHARE = 0.8
 #: Weight, in URLs, of the share over all hosts when a host's own is smoothed.
 PRIOR = 5.0
+#: Labelled URLs that a template needs on its own host to be rejected.
+LEAST_LABELLED = 10
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -63,10 +65,10 @@ def with_template(urls: DataFrame) -> DataFrame:
 
 
 def judge_templates(tree: DataFrame) -> DataFrame:
-    """(``host``, ``branch``, ``leaf``, ``purity``, ``merged``): the smoothed blocked share."""
-    # Over all hosts, the template's shape is the branch, then the leaf under any branch.
-    shape = tree.groupBy("branch").agg(F.sum("blocked").alias("shape_blocked"),
-                                       F.sum("labelled").alias("shape_labelled"))
+    """(``host``, ``branch``, ``leaf``, ``purity``, ``known``, ``merged``): the smoothed blocked
+    share, and whether enough URLs of the host are labelled to go by it."""
+    overall = tree.agg(F.coalesce(F.try_divide(F.sum("blocked"), F.sum("labelled")),
+                                  F.lit(0.0)).alias("overall"))
     level = Window.partitionBy("host", "branch")
     own = tree.withColumns({"branch_labelled": F.sum("labelled").over(level),
                             "branch_blocked": F.sum("blocked").over(level)})
@@ -75,12 +77,12 @@ def judge_templates(tree: DataFrame) -> DataFrame:
     # Two standard errors of a share at most, as in a test of equal proportions.
     chance = F.lit(1.0) / F.sqrt(F.greatest(F.col("labelled"), F.lit(1)))
     merged = F.coalesce(F.abs(share - pooled) <= chance, F.lit(True))
-    own = own.withColumn("merged", merged).join(shape, "branch")
+    own = own.withColumn("merged", merged).crossJoin(F.broadcast(overall))
     blocked = F.when(F.col("merged"), F.col("branch_blocked")).otherwise(F.col("blocked"))
     labelled = F.when(F.col("merged"), F.col("branch_labelled")).otherwise(F.col("labelled"))
-    prior = F.coalesce(F.try_divide(F.col("shape_blocked"), F.col("shape_labelled")), F.lit(0.0))
-    purity = (blocked + PRIOR * prior) / (labelled + PRIOR)
-    return own.select("host", "branch", "leaf", purity.alias("purity"), "merged")
+    purity = (blocked + PRIOR * F.col("overall")) / (labelled + PRIOR)
+    return own.select("host", "branch", "leaf", purity.alias("purity"),
+                      (labelled >= LEAST_LABELLED).alias("known"), "merged")
 
 
 def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
@@ -94,7 +96,7 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]]) -> DataFram
         pages.select("page_id", host.alias("host"), path.alias("path")), rules))
     judged = judge_templates(template_tree(urls))
     found = urls.join(judged, ["host", "branch", "leaf"])
-    by_tree = F.when(F.col("purity") >= REJECT_SHARE, "block").otherwise("allow")
+    by_tree = F.when(F.col("known") & (F.col("purity") >= REJECT_SHARE), "block").otherwise("allow")
     template = F.concat("branch", F.when(F.col("merged"), "/**").otherwise(F.col("leaf")))
     return found.select(
         "page_id", "host", "path", "rule", F.coalesce("ruled", by_tree).alias("verdict"),

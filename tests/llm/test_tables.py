@@ -48,7 +48,19 @@ def test_url_rules_and_templates(spark):
         (None, "allow"), (None, "allow")]
     assert (got[5]["host"], got[5]["path"]) == ("", "")
     assert got[2]["host"] == "www.example.com" and got[2]["path"] == "/en/2"
-    assert got[200]["rule"] is None and got[200]["verdict"] == "block"
+    # The rule for example.com says nothing about example.org.
+    assert got[200]["rule"] is None and got[200]["verdict"] == "allow"
+
+
+def test_url_templates_are_judged_by_their_own_host(spark):
+    rules = [("a.org", "/shop/ads/", "block"), ("b.org", "/shop/ads/", "block")]
+    rows = [(i, f"http://a.org/shop/ads/{i}.html") for i in range(40)]
+    rows += [(100, "http://b.org/shop/ads/1.html"), (101, "http://b.org/shop/new/1.html"),
+             (102, "http://a.org/shop/new/1.html"), (103, "http://c.org/shop/new/1.html")]
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    got = {r["page_id"]: r["verdict"] for r in urls.filter_urls(pages, rules).collect()}
+    assert [got[i] for i in (0, 100, 101, 102, 103)] == [
+        "block", "block", "allow", "block", "allow"]
 
 
 @pytest.mark.parametrize("block", [4096, 7])
