@@ -403,10 +403,18 @@ def join_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates: the one with the smallest
-    id; of rows that repeat this id, one whose text is in the group."""
-    found = near_duplicates(docs)
-    kept = found.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("_id")).distinct()
-    once = docs.dropDuplicates(["doc_id"]) if docs.columns else docs
-    return once.join(kept, F.col("doc_id").cast("long").eqNullSafe(F.col("_id")), "left_semi")
+    """``docs`` with one row of each group of near duplicates, one with the group's smallest id.
+
+    Rows count by id and text, so other texts under a repeated or null id stay.  Rows without
+    words are nobody's copies and all stay.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    has_words = F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
+    # With keys for ids, each group has a number of its own.
+    groups = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")).filter(
+        "node is not null").select(F.col("doc_id").alias("_key"), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_key"))
+    chosen = groups.join(keyed.select("_key", "doc_id").distinct(), "_key").groupBy(
+        "component_id").agg(first.alias("first")).select("first._key")
+    once = keyed.filter(has_words).join(chosen, "_key", "left_semi").dropDuplicates(["_key"])
+    return once.select(*docs.columns).unionByName(docs.filter(~has_words))

@@ -98,6 +98,13 @@ def test_jaccard_keeps_one_of_each(docs):
     assert Counter(r["doc_id"] for r in kept.collect()) == Counter([None, 1, 2, 3, 4, 6, 8, 9])
 
 
+def test_jaccard_keeps_other_texts_under_one_id(docs):
+    rows = [(None, "one text"), (None, "another text"), (7, "a third"), (7, "a fourth"),
+            (8, "a third"), (None, "a fourth"), (9, ""), (9, None), (None, ""), (None, "")]
+    kept = jaccard.keep_one_of_each(docs(rows)).collect()
+    assert Counter((r["doc_id"], r["text"]) for r in kept) == Counter(rows[:4] + rows[6:])
+
+
 def test_license_phrases_stand_where_reported(docs):
     rows = ODD + [(20, "CC BY, cc-by; cc x by"), (21, "General  Public\nLicense cc"),
                   (22, "Released under the (very own) MIT License"), (23, "all rights")]
