@@ -4,7 +4,7 @@ Documents are totalled into cells of source, language and topic.  The cells' tok
 raked: scaled in turn so that the totals by source, by language and by topic meet their
 targets, until all three hold.  Each document is then sampled with the probability that its
 cell's weight calls for.  Where a cell has too few tokens for its target, all its documents
-stay and ``weight`` says how often each has to count.
+stay and ``weight`` says how often each has to count; the sampled table repeats them so often.
 
 Null sources or languages form values of their own.  A table without tokens keeps every row.
 """
@@ -68,7 +68,8 @@ def rake(cells: DataFrame, evenness: float = EVENNESS, sweeps: int = SWEEPS) ->
 
 def mix(docs: DataFrame, keep: float = KEEP, evenness: float = EVENNESS, seed: int = 42,
         sweeps: int = SWEEPS) -> DataFrame:
-    """``docs`` with ``_topic``, ``_tokens``, ``_probability``, ``_weight`` and ``_kept``.
+    """``docs`` with ``_topic``, ``_tokens``, ``_probability``, ``_weight``, ``_kept`` and
+    ``_copies``, how often the row is in the sample.
 
     The draw depends on id, text and ``seed`` only, so repeated rows share their fate.
     """
@@ -80,11 +81,14 @@ def mix(docs: DataFrame, keep: float = KEEP, evenness: float = EVENNESS, seed: i
     fitted = stored(fitted.select("_cell", F.coalesce(
         F.try_divide(wanted, F.col("_tokens")), F.lit(1.0)).alias("_rate")), "mixing-rates")
     draw = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
+    whole = F.floor("_rate")
     return (rows.join(fitted, "_cell").withColumns({
         "_probability": F.least("_rate", F.lit(1.0)),
-        "_weight": F.greatest("_rate", F.lit(1.0))})
+        "_weight": F.greatest("_rate", F.lit(1.0)),
+        "_copies": (whole + (draw < F.col("_rate") - whole).cast("long")).cast("int")})
         .withColumn("_kept", draw < F.col("_probability"))
-        .select(*docs.columns, "_topic", "_tokens", "_probability", "_weight", "_kept"))
+        .select(*docs.columns, "_topic", "_tokens", "_probability", "_weight", "_kept",
+                "_copies"))
 
 
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,5 +101,6 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_sampled(docs: DataFrame) -> DataFrame:
-    """The sampled rows of ``docs``."""
-    return mix(docs).filter("_kept").select(*docs.columns)
+    """The sampled rows of ``docs``, repeated where their cell has too few tokens."""
+    copies = F.explode(F.array_repeat(F.lit(True), F.col("_copies")))
+    return mix(docs).select(*docs.columns, copies.alias("_copy")).drop("_copy")

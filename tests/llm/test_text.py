@@ -177,6 +177,16 @@ def test_mixing_meets_its_targets(docs):
         assert row["kept"] == pytest.approx(row["p"], abs=0.15)
 
 
+def test_sample_has_target_shares_of_small_groups(docs):
+    both = docs([(i, "word word word word word") for i in range(2000)]).union(
+        docs([(5000 + i, "mot mot") for i in range(50)], "fr"))
+    kept = Counter()
+    for row in mixing.keep_sampled(both).collect():
+        kept[row["lang"]] += len(row["text"].split())
+    want = 100 ** mixing.EVENNESS / (100 ** mixing.EVENNESS + 10000 ** mixing.EVENNESS)
+    assert kept["fr"] / kept.total() == pytest.approx(want, rel=0.15)
+
+
 @pytest.mark.parametrize("operator", [
     lambda d: bpe.encode(d, bpe.default_ranks()), jaccard.keep_one_of_each, licenses.scan,
     lines.keep_fresh_text, language.keep_identified, mixing.keep_sampled,
