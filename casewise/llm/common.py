@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,3 +41,9 @@ def local_table(spark: SparkSession, rows: list[tuple], names: list[str]) -> Dat
     """A small constant table built from literals inside the plan."""
     structs = [F.struct(*[F.lit(v).alias(n) for v, n in zip(row, names)]) for row in rows]
     return spark.range(1).select(F.inline(F.array(*structs)))
+
+
+def list_column(rows: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as an Arrow column of lists."""
+    ends = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.ascontiguousarray(rows).ravel()))
