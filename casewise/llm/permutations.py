@@ -6,8 +6,9 @@ pivots, so the vectors that meet in a list are those whose shared-pivot count is
 the cosine of each such pair is then worked out.  Pivots are a bounded sample, but every vector
 is indexed, every list is compared in full, and long lists are dealt over many tasks in blocks.
 
-Links are exact where found.  Vectors whose cosine just reaches the limit share three of seven
-pivots in about 99 of 100 cases, and closer ones practically always.
+Links are exact where found.  Pairs whose cosine just reaches 0.95 share three of eight pivots in
+99 of 100 cases among a thousand pivots and in 93 among the most there can be; closer pairs do so
+practically always.
 """
 
 from __future__ import annotations
@@ -26,11 +27,13 @@ from casewise.llm.components import components
 from casewise.llm.pivots import matrix
 
 #: Reference points at most; below that their number grows with the root of the vectors.
-MOST_PIVOTS = 4096
+MOST_PIVOTS = 16384
 #: Reference points that are more alike than this would split groups of near copies.
 PIVOT_COSINE = 0.8
-NEAREST = 7
+NEAREST = 8
 SHARED = 3
+#: Vectors compared with all pivots in one step.
+SLICE = 512
 #: Vectors of a long list that travel together.
 BLOCK = 1024
 #: Rows compared with the rest of their list in one step.
@@ -50,7 +53,7 @@ def unit_rows(column: pa.Array, width: int) -> np.ndarray:
 
 def choose_pivots(distinct: DataFrame, rows: int, width: int) -> np.ndarray:
     """Reference points of a bounded sample by hash, no two of them alike."""
-    wanted = min(MOST_PIVOTS, math.ceil(2 * math.sqrt(rows)))
+    wanted = min(MOST_PIVOTS, math.ceil(4 * math.sqrt(rows)))
     sample = distinct.select("vector").orderBy(F.xxhash64("vector")).limit(wanted).toArrow()
     points = unit_rows(sample["vector"], width)
     kept: list[int] = []
@@ -77,8 +80,10 @@ def build_index(distinct: DataFrame, pivots: np.ndarray, width: int) -> DataFram
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = unit_rows(batch.column("vector"), width)
-            alike = points @ pivots.T
-            near = np.sort(np.argpartition(-alike, size - 1, axis=1)[:, :size], axis=1)
+            near = np.concatenate([
+                np.argpartition(-(points[at:at + SLICE] @ pivots.T), size - 1, axis=1)[:, :size]
+                for at in range(0, len(points), SLICE)] or [np.empty((0, size), np.int64)])
+            near.sort(axis=1)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("at"), batch.column("first"), batch.column("copies"),
                  list_column(points), list_column(near.astype(np.int32)),
