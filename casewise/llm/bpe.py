@@ -39,7 +39,9 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: A block ends with the document that takes it over so many pieces of text.
 BLOCK_PIECES = 5_000_000
 #: An owner forgets the words that it has encoded after so many, to bound its memory.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 250_000
+#: Words put back at their places in one step.
+STEP = 250_000
 #: Positions of one word that travel together.
 RUN = 512
 #: Words with fewer positions than each of these are packed apart from the others.
@@ -236,7 +238,7 @@ def put_back(id_type: pa.DataType):
     def assemble(rows: pa.Table) -> pa.Table:
         ids, counts = unpack(next(x.as_py() for x in rows["docs"] if x.is_valid))
         total = int(counts.sum())
-        flat, start, length = [], np.zeros(total, np.int64), np.zeros(total, np.int64)
+        flat, start, length = [], np.zeros(total, np.int32), np.zeros(total, np.int32)
         at = 0
         for reply in rows["words"]:
             if not reply.is_valid:
@@ -250,8 +252,14 @@ def put_back(id_type: pa.DataType):
             length[places] = np.repeat(sizes, uses)
             flat.append(np.frombuffer(tokens, kind).astype(np.int32))
             at += len(flat[-1])
-        tokens = (np.concatenate(flat) if flat else np.empty(0, np.int32))[ranges(start, length)]
-        ends = np.concatenate([[0], np.cumsum(length)])[np.concatenate([[0], np.cumsum(counts)])]
+        found = np.concatenate([np.empty(0, np.int32), *flat])
+        del flat
+        ends = np.concatenate([[0], np.cumsum(length, dtype=np.int64)])
+        tokens = np.empty(ends[-1], np.int32)
+        for at in range(0, total, STEP):
+            tokens[ends[at]:ends[min(at + STEP, total)]] = found[ranges(
+                start[at:at + STEP], length[at:at + STEP])]
+        ends = ends[np.concatenate([[0], np.cumsum(counts)])]
         return pa.Table.from_arrays([pa.array(ids, id_type), pa.ListArray.from_arrays(
             pa.array(ends, pa.int32()), pa.array(tokens, pa.int32()))], schema=schema)
 

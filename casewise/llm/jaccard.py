@@ -41,9 +41,9 @@ SLICES = 64
 #: Bits that mark documents whose texts are needed; documents that share one only cost time.
 MARKS = 1 << 26
 #: Words remembered per task before the memory is emptied.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 200_000
 #: Sets compared with one document in one step.
-TREE_SETS = 2000
+TREE_SETS = 500
 
 
 class WordHashes(dict):
