@@ -19,7 +19,8 @@ import re
 import string
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -283,26 +284,30 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id",
     return out.withColumnRenamed("doc", id_col)
 
 
+def token_joiner(ranks_path: str) -> Callable[[np.ndarray], bytes]:
+    """Joins ids with the table of token bytes, one row per vocabulary entry."""
+    ranks = read_ranks(ranks_path)
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return lambda ids: b"".join(map(tokens.__getitem__, ids.tolist()))
+
+
+def id_arrays(column: pa.Array) -> Iterator[np.ndarray | None]:
+    return (x.values.to_numpy(zero_copy_only=False) if x.is_valid else None for x in column)
+
+
 def decode(encoded: DataFrame, ranks_path: str, ids_col: str = "token_ids",
            out_col: str = "decoded") -> DataFrame:
-    """``encoded`` with ``out_col``: the bytes that its ids stand for (null for null ids).
-
-    The table of token bytes, one row per vocabulary entry, is joined inside each task.
-    """
+    """``encoded`` with ``out_col``: the bytes that its ids stand for (null for null ids)."""
     schema = T.StructType([*[f for f in encoded.schema if f.name != out_col],
                            T.StructField(out_col, T.BinaryType())])
     kept = [f.name for f in schema][:-1]
 
     def join_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = read_ranks(ranks_path)
-        width = max(ranks.values()) + 1
-        tokens = [b""] * width
-        for token, rank in ranks.items():
-            tokens[rank] = token
+        join = token_joiner(ranks_path)
         for batch in batches:
-            out = [None if ids is None else b"".join(map(tokens.__getitem__, ids.tolist()))
-                   for ids in (x.values.to_numpy(zero_copy_only=False) if x.is_valid else None
-                               for x in batch.column(ids_col))]
+            out = [None if ids is None else join(ids) for ids in id_arrays(batch.column(ids_col))]
             yield pa.RecordBatch.from_arrays(
                 [*[batch.column(c) for c in kept], pa.array(out, pa.binary())],
                 names=[*kept, out_col])
@@ -311,12 +316,25 @@ def decode(encoded: DataFrame, ranks_path: str, ids_col: str = "token_ids",
 
 
 def token_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """Per document: number of ids, digest of the ids, digest of the bytes they decode to."""
-    both = decode(encode(docs, ranks_path), ranks_path)
-    joined = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return both.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-                       F.sha2(joined, 256).alias("ids_sha256"),
-                       F.sha2("decoded", 256).alias("decoded_sha256"))
+    """Per document: number of ids, digest of the ids, digest of the bytes they decode to.
+
+    Decoded texts are digested where they arise, so that they needn't leave their task.
+    """
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        join = token_joiner(ranks_path)
+        for batch in batches:
+            rows = [(len(ids), sha256(",".join(map(str, ids.tolist())).encode()).hexdigest(),
+                     sha256(join(ids)).hexdigest()) for ids in id_arrays(batch.column(1))]
+            sizes, of_ids, of_bytes = zip(*rows) if rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(of_ids, pa.string()),
+                 pa.array(of_bytes, pa.string())],
+                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    schema = T.StructType([docs.schema["doc_id"], T.StructField("n_tokens", T.LongType()),
+                           T.StructField("ids_sha256", T.StringType()),
+                           T.StructField("decoded_sha256", T.StringType())])
+    return encode(docs, ranks_path).mapInArrow(digest, schema)
 
 
 def default_ranks() -> str:
