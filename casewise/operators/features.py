@@ -129,12 +129,17 @@ def triage_features(cases: DataFrame) -> DataFrame:
     return out.drop("_esq", "_combo")
 
 
+def weight_copies(weight_col: str = "peso", lo: float = 1.0, hi: float = 8.0) -> Column:
+    """How often a row of that weight counts: round-half-even(clip(weight))."""
+    return F.bround(F.least(F.greatest(F.col(weight_col), F.lit(lo)), F.lit(hi)), 0).cast("int")
+
+
 def replicate_by_weight(df: DataFrame, weight_col: str = "peso", lo: float = 1.0,
                         hi: float = 8.0) -> DataFrame:
-    """Repeat each row round-half-even(clip(weight)) times, numbering copies from 1."""
-    n = F.bround(F.least(F.greatest(F.col(weight_col), F.lit(lo)), F.lit(hi)), 0).cast("int")
-    return df.withColumn("copy", F.explode(F.sequence(F.lit(1), n)))
+    """Repeat each row as often as it counts, numbering copies from 1."""
+    return df.withColumn("copy", F.explode(F.sequence(F.lit(1),
+                                                      weight_copies(weight_col, lo, hi))))
 
 
 __all__ = ["flag_yes", "lit_sql", "minmax_scale", "replicate_by_weight", "standardize",
-           "study_features", "study_raw_features", "triage_features", "Column"]
+           "study_features", "study_raw_features", "triage_features", "weight_copies", "Column"]

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewise import presets as P
-from casewise.operators import decide, evaluate, features, knn, models, sampling
-from casewise.plans.common import case_reports, layer_path
+from casewise.operators import (decide, evaluate, features, models, neighbours, sampling,
+                                silhouette)
+from casewise.plans.common import case_reports, cut_lineage, layer_path
 from casewise.functions.numeric import round_half_even
 from casewise.plans.study import study_silver
 from casewise.sources.sinks import write_parquet
@@ -162,13 +163,22 @@ def _scaled_with_raw_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.standardize(kept, P.STUDY_FEATURES)
 
 
+def latest_year(rows: DataFrame, year_col: str, least_share: float = 0.01) -> float | None:
+    """The greatest year that at least ``least_share`` of the rows carry, so that a few mistyped
+    years don't count; the greatest of all if none does."""
+    years = {r[0]: r[1] for r in rows.filter(F.col(year_col).isNotNull()).groupBy(year_col)
+             .count().collect()}
+    usual = [y for y, n in years.items() if n >= least_share * sum(years.values())]
+    return max(usual or years, default=None)
+
+
 def knn_hospitalisation(spark: SparkSession, tables_dir: str, k: int = 7) -> DataFrame:
     """The latest year's cases classified by their k nearest cases of earlier years."""
-    data = _scaled_with_raw_year(spark, tables_dir).cache()
-    latest = data.agg(F.max("_year_raw")).first()[0]
+    data = cut_lineage(_scaled_with_raw_year(spark, tables_dir))
+    latest = latest_year(data, "_year_raw")
     test = data.filter(F.col("_year_raw") == F.lit(latest))
-    train = data.filter(F.col("_year_raw") != F.lit(latest))
-    scored = knn.knn_vote(train, test, FEATURES, "target", k)
+    train = data.filter(F.col("_year_raw") < F.lit(latest))
+    scored = neighbours.knn_vote(train, test, FEATURES, "target", k)
     return scored.select("id", "target", "prob_1", "predicted")
 
 
@@ -180,7 +190,7 @@ def _labelled_clusters(spark: SparkSession, tables_dir: str, k: int):
 def silhouette_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact Euclidean silhouette of the k = 2 clustering over all rows."""
     labelled, _, _ = _labelled_clusters(spark, tables_dir, 2)
-    return knn.silhouette(labelled, FEATURES, "cluster")
+    return silhouette.silhouette(labelled, FEATURES, "cluster")
 
 
 def choose_cluster_count(spark: SparkSession, tables_dir: str, ks=range(2, 9)) -> DataFrame:
@@ -189,7 +199,7 @@ def choose_cluster_count(spark: SparkSession, tables_dir: str, ks=range(2, 9)) -
     rows = []
     for k in ks:
         labelled, cost, _ = models.kmeans_labels(data, k, 10)
-        sil = knn.silhouette(labelled, FEATURES, "cluster").first()["silhouette"]
+        sil = silhouette.silhouette(labelled, FEATURES, "cluster").first()["silhouette"]
         rows.append((int(k), float(cost), float(sil) if sil is not None else None))
     best = max(r[2] for r in rows if r[2] is not None)
     chosen = next(r[0] for r in rows if r[2] == best)
@@ -204,7 +214,7 @@ STUDY_MODELS = ("LogisticRegression", "DecisionTree", "RandomForest", "KNN")
 def _fit_predict(name: str, train: DataFrame, test: DataFrame) -> DataFrame:
     """Fit one study model on ``train`` and score ``test`` (prob_1, predicted)."""
     if name == "KNN":
-        return knn.knn_vote(train, test, FEATURES, "target", 7)
+        return neighbours.knn_vote(train, test, FEATURES, "target", 7)
     if name == "LogisticRegression":
         est = models.logistic("target", 1.0, float(max(train.count(), 1)))
     elif name == "DecisionTree":

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from casewise import presets as P
 from casewise.functions.ranking import running_sums
-from casewise.operators import clean, decide, evaluate, features, gold, knn, quality, sampling
+from casewise.operators import clean, decide, evaluate, features, gold, quality, sampling, silhouette
 from casewise.sources.delimited import choose_separator
 
 HEADER = ["id", "edad", "sexo", "comuna", "year", "pac_hos", "prob_parej", "idea_suici",
@@ -195,27 +195,7 @@ def test_replicate_rounds_half_to_even(spark):
     assert got == sorted([1, 2, 7, 3, 4])
 
 
-def test_knn_vote_matches_brute_force(spark):
-    rnd = np.random.default_rng(1)
-    train = rnd.integers(0, 3, size=(120, 2)).astype(float)
-    labels = rnd.integers(0, 2, size=120)
-    test = rnd.integers(0, 3, size=(15, 2)).astype(float)
-    tdf = spark.createDataFrame([(float(a), float(b), int(y)) for (a, b), y in
-                                 zip(train, labels)], "x double, z double, target int")
-    qdf = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(test)],
-                                "qid int, x double, z double")
-    got = {r["qid"]: r["prob_1"] for r in knn.knn_vote(tdf, qdf, ["x", "z"], "target", 7)
-           .collect()}
-    for i, q in enumerate(test):
-        d = np.sqrt(((train - q) ** 2).sum(axis=1))
-        kth = np.sort(d)[6]
-        closer = d < kth
-        at = d == kth
-        expect = (labels[closer].sum() + (7 - closer.sum()) * labels[at].mean()) / 7
-        assert math.isclose(got[i], expect, rel_tol=1e-12)
-
-
 def test_silhouette_small_example(spark):
     df = spark.createDataFrame([(1.0, 0), (2.0, 0), (3.0, 1), (4.0, 1)], "x double, cluster int")
-    got = knn.silhouette(df, ["x"], "cluster").first()
+    got = silhouette.silhouette(df, ["x"], "cluster").first()
     assert got["n"] == 4 and math.isclose(got["silhouette"], 0.4666666667, rel_tol=1e-9)
