@@ -13,6 +13,7 @@ from casewise.functions.text import parse_whole
 from casewise.operators import clean, explore, gold, quality, reports
 from casewise.plans import sqltext
 from casewise.plans.common import bronze_cases, case_reports, cut_lineage, layer_path
+from casewise.sources.folders import read_folder
 from casewise.sources.sinks import register_external_table, write_parquet, write_partitioned
 from casewise.sources.tables import read_table
 
@@ -203,3 +204,12 @@ SELECT id, edad, sexo, comuna, year,
        puntaje_riesgo, metodo_intento, intentos, pac_hos, inten_prev, gp_psiquia, psiquiatri,
        trab_socia
 FROM p"""
+
+
+def files_to_silver(spark: SparkSession, folder: str, silver_path: str) -> DataFrame:
+    """Load every delimited case file below ``folder`` into lake Silver at ``silver_path``.
+
+    Files may differ in separator and column order.  Loading a folder again replaces Silver.
+    """
+    cases = read_folder(spark, folder, P.CASE_COLUMNS)
+    return publish_silver(clean.silver_lake(cases), silver_path, cases.count(), "files")[0]
