@@ -7,6 +7,7 @@ area costs no more than others); risk profiles are a single projection with no s
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,7 +56,7 @@ def area_summary_coded(silver: DataFrame, keys: Sequence[str] = ("comuna", "year
     """
     agg = silver.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total_casos"),
-        F.sum(parse_whole("pac_hos")).alias("total_hospitalizados"),
+        F.try_sum(parse_whole("pac_hos")).alias("total_hospitalizados"),
         F.avg("edad").alias("edad_promedio"),
         F.count_if(F.col("sexo") == male_code).alias("casos_masculino"),
         F.count_if(F.col("sexo") == female_code).alias("casos_femenino"),
@@ -69,10 +70,12 @@ def area_summary_coded(silver: DataFrame, keys: Sequence[str] = ("comuna", "year
 
 
 def factor_score(cols: Sequence[str], reader=parse_whole_sql) -> Column:
-    """Sum of the numeric codes in ``cols``; null or unparsable values count 0."""
+    """Sum of the numeric codes in ``cols``; null or unparsable values count 0.  Null where the
+    sum is too large."""
     if not cols:
         return F.lit(0)
-    return F.expr(" + ".join(f"coalesce({reader(ident(c))}, 0)" for c in cols))
+    codes = [f"coalesce({reader(ident(c))}, 0)" for c in cols]
+    return F.expr(reduce(lambda total, code: f"try_add({total}, {code})", codes))
 
 
 def score_level(score: Column, cuts: Sequence[float] = P.RISK_CUTS,

@@ -96,20 +96,30 @@ def quality_by_group(df: DataFrame, group_col: str, checks=P.QUALITY_EXPECTATION
     return expectation_results(prepare_for_checks(df), checks, [group_col])
 
 
-def quality_gate(results: DataFrame, on_fail: str = "raise") -> dict:
-    """Summarise a result table; raise naming the failed expectations, or warn and continue.
+def gate_summary(results: DataFrame) -> dict:
+    """How many expectations were evaluated and passed, whether all did, and which failed.
 
     The result table has one row per expectation, so collecting it is bounded.
     """
     rows = results.select("expectation", "success").collect()
     failed = sorted(r["expectation"] for r in rows if not r["success"])
-    summary = {"evaluated": len(rows), "passed": len(rows) - len(failed),
-               "success": not failed, "failed": failed}
-    if failed:
-        message = f"quality gate failed: {', '.join(failed)}"
+    return {"evaluated": len(rows), "passed": len(rows) - len(failed),
+            "success": not failed, "failed": failed}
+
+
+def enforce_gate(summary: dict, on_fail: str = "raise") -> None:
+    """Raise naming the failed expectations, or warn and continue."""
+    if not summary["success"]:
+        message = f"quality gate failed: {', '.join(summary['failed'])}"
         if on_fail == "raise":
             raise QualityGateError(message)
         log.warning(message)
+
+
+def quality_gate(results: DataFrame, on_fail: str = "raise") -> dict:
+    """Summarise a result table and enforce it."""
+    summary = gate_summary(results)
+    enforce_gate(summary, on_fail)
     return summary
 
 

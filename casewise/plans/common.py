@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from casewise import presets as P
-from casewise.session import run_folder, shared_root
+from casewise.session import lake_root, shared_root
 from casewise.sources.tables import read_table
 
 
@@ -21,9 +21,9 @@ def bronze_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def layer_path(spark: SparkSession, tables_dir: str, *parts: str) -> str:
-    """Location of a published layer for the lake built from ``tables_dir`` in this run."""
+    """Location of a published layer for the lake built from ``tables_dir``."""
     tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return run_folder(spark, f"lake-{tag}", *parts)
+    return "/".join([lake_root(spark), f"lake-{tag}", *parts])
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -4,17 +4,19 @@ registration, current-case upserts and compaction."""
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from casewise import presets as P
 from casewise.functions.text import parse_whole
 from casewise.operators import clean, explore, gold, quality, reports
 from casewise.plans import sqltext
-from casewise.plans.common import bronze_cases, case_reports, cut_lineage, layer_path
+from casewise.plans.common import bronze_cases, case_reports, layer_path
 from casewise.sources.folders import read_folder
-from casewise.sources.sinks import register_external_table, write_parquet, write_partitioned
+from casewise.sources.sinks import (register_external_table, write_parquet, write_partitioned,
+                                    write_run_metadata)
 from casewise.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -24,21 +26,28 @@ class EmptyLayerError(RuntimeError):
     """Raised before a write that would publish an empty layer."""
 
 
-def publish_silver(silver: DataFrame, path: str, rows_in: int, stage: str) -> tuple[DataFrame, dict]:
-    """Materialise Silver, audit it, refuse to publish an empty result, then write it."""
-    silver = cut_lineage(silver)
-    rows_out = silver.count()
-    audit = quality.row_audit(rows_in, rows_out, stage)
-    log.info("row audit: %s", audit)
-    if rows_out == 0:
+def publish_silver(bronze: DataFrame, clean_rows: Callable[[DataFrame], DataFrame], kept: Column,
+                   path: str, stage: str) -> tuple[DataFrame, dict]:
+    """Clean ``bronze`` and write the result to ``path``; returns it read back, with its audit.
+
+    The rows are cleaned and written once, and counted as they are written.  When no row passes
+    ``kept``, the filter that cleaning applies, the job fails before it touches the layer that
+    is there; the search for such a row ends at the first.
+    """
+    if bronze.filter(kept).isEmpty():
         raise EmptyLayerError(f"{stage}: no rows remain after cleaning; nothing written")
-    return write_parquet(silver, path), audit
+    seen = Observation()
+    written = write_parquet(clean_rows(bronze).observe(seen, F.count(F.lit(1)).alias("rows")),
+                            path)
+    audit = quality.row_audit(bronze.count(), seen.get["rows"], stage)
+    log.info("row audit: %s", audit)
+    return written, audit
 
 
 def build_silver_lake(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, dict]:
-    bronze = bronze_cases(spark, tables_dir)
-    return publish_silver(clean.silver_lake(bronze), layer_path(spark, tables_dir, "silver_lake"),
-                          bronze.count(), "silver_lake")
+    return publish_silver(bronze_cases(spark, tables_dir), clean.silver_lake,
+                          clean.lake_row_kept(), layer_path(spark, tables_dir, "silver_lake"),
+                          "silver_lake")
 
 
 def silver_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,14 +84,16 @@ def method_by_risk_level(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def case_quality_gate(spark: SparkSession, tables_dir: str, on_fail: str = "warn") -> DataFrame:
-    """The ten expectations on the raw notifications, written, then gated.
+    """The ten expectations on the raw notifications, written with their summary, then gated.
 
     ``on_fail="raise"`` stops the run naming the failed expectations; the default records the
     failure and continues, as the lake's orchestration does.
     """
     results = quality.run_suite(case_reports(spark, tables_dir))
     written = write_parquet(results, layer_path(spark, tables_dir, "quality_results"))
-    quality.quality_gate(written, on_fail)
+    gate = quality.gate_summary(written)
+    write_run_metadata(spark, gate, layer_path(spark, tables_dir, "quality_gate"))
+    quality.enforce_gate(gate, on_fail)
     return written
 
 
@@ -212,4 +223,4 @@ def files_to_silver(spark: SparkSession, folder: str, silver_path: str) -> DataF
     Files may differ in separator and column order.  Loading a folder again replaces Silver.
     """
     cases = read_folder(spark, folder, P.CASE_COLUMNS)
-    return publish_silver(clean.silver_lake(cases), silver_path, cases.count(), "files")[0]
+    return publish_silver(cases, clean.silver_lake, clean.lake_row_kept(), silver_path, "files")[0]

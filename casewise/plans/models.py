@@ -4,6 +4,7 @@ features, and the saved priority model applied with the decision rules."""
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from casewise.operators import (decide, evaluate, features, models, neighbours,
 from casewise.plans.common import case_reports, cut_lineage, layer_path
 from casewise.functions.numeric import round_half_even
 from casewise.plans.study import study_silver
-from casewise.sources.sinks import write_parquet
+from casewise.sources.saved_models import SavedModel, load_model, save_model
+from casewise.sources.sinks import write_csv_report, write_parquet, write_run_metadata
 
 FEATURES = list(P.STUDY_FEATURES)
 
@@ -101,35 +103,55 @@ def triage_preprocess_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
         "id", "Y", "peso", vector_to_array(F.col("features")).alias("features"))
 
 
-def saved_model_rescore(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit the study logistic model with its scaling, save it, load it in a new session and
-    score every row with the loaded copy."""
-    silver = study_silver(spark, tables_dir)
-    raw = features.study_raw_features(silver).cache()
+def fit_scaler(raw: DataFrame) -> PipelineModel:
+    """Scales the study features as ``features.standardize`` does and assembles them."""
     stats = raw.agg(*[x for c in FEATURES for x in (F.avg(c).alias(f"m_{c}"),
                                                     F.stddev_pop(c).alias(f"s_{c}"))]).first()
-    from pyspark.ml import Pipeline
-    from pyspark.ml.feature import SQLTransformer
-
     scale = ", ".join(
-        f"(`{c}` - {float(stats[f'm_{c}'])!r}) / {float(stats[f's_{c}'] or 1.0)!r} AS `_s_{c}`"
-        for c in FEATURES)
-    pipeline = Pipeline(stages=[
+        f"(`{c}` - {float(stats[f'm_{c}'] or 0.0)!r}) / {float(stats[f's_{c}'] or 1.0)!r} "
+        f"AS `_s_{c}`" for c in FEATURES)
+    return PipelineModel([
         SQLTransformer(statement=f"SELECT *, {scale} FROM __THIS__"),
-        models.VectorAssembler(inputCols=[f"_s_{c}" for c in FEATURES], outputCol="features"),
-        models.logistic("target", 1.0, float(max(raw.count(), 1))),
-    ])
-    fitted = pipeline.fit(raw)
+        VectorAssembler(inputCols=[f"_s_{c}" for c in FEATURES], outputCol="features")])
+
+
+def saved_model_rescore(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the study logistic model with its scaling, save it, load it in a new session and
+    score every row with the loaded copy."""
+    raw = cut_lineage(features.study_raw_features(study_silver(spark, tables_dir)))
+    scaler = fit_scaler(raw)
+    classifier = models.logistic("target", 1.0, float(max(raw.count(), 1))).fit(
+        scaler.transform(raw))
     model_path = layer_path(spark, tables_dir, "models", "study_logistic")
     rows_path = layer_path(spark, tables_dir, "models", "study_rows")
-    fitted.write().overwrite().save(model_path)
+    save_model(spark, SavedModel({"modelo": "LogisticRegression"},
+                                 {"scaler": scaler, "classifier": PipelineModel([classifier])}),
+               model_path)
     write_parquet(raw, rows_path)
     fresh = spark.newSession()
-    loaded = PipelineModel.load(model_path)
-    scored = models.class1_probability(loaded.transform(fresh.read.parquet(rows_path)))
+    scored = score_study(load_model(fresh, model_path), fresh.read.parquet(rows_path))
     return scored.select("id", "target", "prob_1")
 
 
+def score_study(model: SavedModel, raw: DataFrame) -> DataFrame:
+    """``raw`` (unscaled study features) with the saved model's ``prob_1``, ``predicted`` and,
+    if it has a clustering, ``cluster``."""
+    scaled = model.pipelines["scaler"].transform(raw)
+    kept = list(raw.columns)
+    if "clustering" in model.pipelines:
+        number = F.create_map(*[F.lit(x) for pair in enumerate(model.facts["cluster_numbers"])
+                                for x in pair])
+        scaled = model.pipelines["clustering"].transform(scaled).withColumn(
+            "cluster", F.element_at(number, F.col("_raw_cluster")).cast("int"))
+        kept.append("cluster")
+    if model.known is not None:
+        scored = neighbours.classify(model.known, scaled, vector_to_array("features"),
+                                     model.facts["neighbours"])
+    else:
+        scored = models.class1_probability(model.pipelines["classifier"].transform(scaled))
+    return scored.select(*kept, "prob_1", "predicted")
+
+
 def score_cases_with_saved_model(spark: SparkSession, tables_dir: str,
                                  base: float = P.DEFAULT_BASE_THRESHOLD) -> DataFrame:
     """Score every triage case with a saved, weighted priority model, then apply the
@@ -208,20 +230,23 @@ def choose_cluster_count(spark: SparkSession, tables_dir: str, ks=range(2, 9)) -
     return spark.createDataFrame(out, "k int, inertia double, silhouette double, chosen boolean")
 
 
+#: Clusters of the study's k-means.
+CLUSTERS = 2
 STUDY_MODELS = ("LogisticRegression", "DecisionTree", "RandomForest", "KNN")
 
 
+def _estimator(name: str, train: DataFrame):
+    if name == "LogisticRegression":
+        return models.logistic("target", 1.0, float(max(train.count(), 1)))
+    return models.tree("target", 6, 5) if name == "DecisionTree" else models.forest(
+        "target", 100, 8)
+
+
 def _fit_predict(name: str, train: DataFrame, test: DataFrame) -> DataFrame:
     """Fit one study model on ``train`` and score ``test`` (prob_1, predicted)."""
     if name == "KNN":
         return neighbours.knn_vote(train, test, FEATURES, "target", 7)
-    if name == "LogisticRegression":
-        est = models.logistic("target", 1.0, float(max(train.count(), 1)))
-    elif name == "DecisionTree":
-        est = models.tree("target", 6, 5)
-    else:
-        est = models.forest("target", 100, 8)
-    return models.class1_probability(est.fit(train).transform(test))
+    return models.class1_probability(_estimator(name, train).fit(train).transform(test))
 
 
 def cross_validated_f1(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -245,9 +270,13 @@ def cross_validated_f1(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def study_hospitalisation_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four hospitalisation classifiers: fitted on the 80% split, scored on the 20% test
-    split, cross-validated over five folds; the comparison, run metadata and best model are
-    written.  Returns one row per model."""
-    matrix = _study_matrix(spark, tables_dir)
+    split, cross-validated over five folds.
+
+    The comparison and the run's metadata are written, and the best model is saved with the
+    scaler and the clustering, so that ``score_study`` can apply them to new rows.  Returns one
+    row per model."""
+    raw = cut_lineage(features.study_raw_features(study_silver(spark, tables_dir)))
+    matrix = cut_lineage(features.standardize(raw, P.STUDY_FEATURES))
     split = models.assemble(sampling.stratified_split(matrix, "target", 0.2, 42),
                             FEATURES).cache()
     train = split.filter(F.col("split") == "train")
@@ -270,23 +299,24 @@ def study_hospitalisation_experiment(spark: SparkSession, tables_dir: str) -> Da
         [(*r, r[0] == best, n_train, n_test) for r in rounded],
         "modelo string, accuracy double, precision double, recall double, f1 double, "
         "roc_auc double, cv_f1 double, best boolean, n_train bigint, n_test bigint")
-    from casewise.sources.sinks import write_csv_report, write_run_metadata
-
-    write_csv_report(out, layer_path(spark, tables_dir, "experiment", "comparison"))
+    labelled, _, clustering = models.kmeans_labels(models.assemble(matrix, FEATURES), CLUSTERS, 10)
+    score = silhouette.silhouette(labelled, FEATURES, "cluster").first()["silhouette"]
     best_row = next(r for r in rounded if r[0] == best)
-    write_run_metadata(spark, {
-        "best_model": best, "f1_best": best_row[4], "roc_auc_best": best_row[5],
-        "n_train": n_train, "n_test": n_test, "features": FEATURES,
-    }, layer_path(spark, tables_dir, "experiment", "metadata"))
-    if best != "KNN":
-        est = {"LogisticRegression": models.logistic("target", 1.0, float(max(n_train, 1))),
-               "DecisionTree": models.tree("target", 6, 5),
-               "RandomForest": models.forest("target", 100, 8)}[best]
-        est.fit(train).write().overwrite().save(
-            layer_path(spark, tables_dir, "experiment", "best_model"))
+    facts = {"best_model": best, "f1_best": best_row[4], "roc_auc_best": best_row[5],
+             "k": CLUSTERS, "silhouette": score, "n_train": n_train, "n_test": n_test,
+             "features": FEATURES}
+    write_csv_report(out, layer_path(spark, tables_dir, "experiment", "comparison"))
+    write_run_metadata(spark, facts, layer_path(spark, tables_dir, "experiment", "metadata"))
+    numbers = models.relabel_by_centre(clustering)
+    saved = SavedModel(facts | {"neighbours": 7, "cluster_numbers": [
+        numbers[raw_number] for raw_number in range(CLUSTERS)]},
+        {"scaler": fit_scaler(raw), "clustering": PipelineModel([clustering])})
+    if best == "KNN":
+        saved.known = neighbours.counted(train.withColumn("_vector", vector_to_array("features")),
+                                         "_vector", "target")
     else:
-        write_parquet(train.select("id", "target", *FEATURES),
-                      layer_path(spark, tables_dir, "experiment", "best_model_rows"))
+        saved.pipelines["classifier"] = PipelineModel([_estimator(best, train).fit(train)])
+    save_model(spark, saved, layer_path(spark, tables_dir, "experiment", "model"))
     split.unpersist()
     return out
 

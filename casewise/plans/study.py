@@ -10,7 +10,7 @@ from casewise import presets as P
 from casewise.operators import clean, explore, gold, quality, reports
 from casewise.plans import sqltext
 from casewise.plans.common import bronze_cases, case_reports, layer_path
-from casewise.plans.lake import publish_silver
+from casewise.plans.lake import build_silver_lake, publish_silver
 from casewise.sources.sinks import write_parquet
 
 
@@ -23,13 +23,15 @@ def study_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.area_summary(study_silver(spark, tables_dir))
 
 
+def build_silver_study(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, dict]:
+    return publish_silver(bronze_cases(spark, tables_dir), clean.silver_study,
+                          clean.study_row_kept(), layer_path(spark, tables_dir, "silver_study"),
+                          "silver_study")
+
+
 def silver_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the notifications by the study rules, write Silver and return it read back."""
-    bronze = bronze_cases(spark, tables_dir)
-    written, _ = publish_silver(clean.silver_study(bronze),
-                                layer_path(spark, tables_dir, "silver_study"),
-                                bronze.count(), "silver_study")
-    return written
+    return build_silver_study(spark, tables_dir)[0]
 
 
 def gold_area_summary_study(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,17 +148,12 @@ def duplicate_id_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def layer_row_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts through the layers: Bronze, both Silver variants and both Gold summaries.
 
-    Each Silver is materialised once and reused for its count and its Gold summary; a Silver
-    stage with no rows stops the audit before anything is written.
+    Each Silver is written once and read for its Gold summary; a Silver stage with no rows stops
+    the audit before anything is written.
     """
-    bronze = bronze_cases(spark, tables_dir)
-    n_bronze = bronze.count()
-    lake, lake_audit = publish_silver(clean.silver_lake(bronze),
-                                      layer_path(spark, tables_dir, "silver_lake"),
-                                      n_bronze, "silver_lake")
-    study, study_audit = publish_silver(clean.silver_study(bronze),
-                                        layer_path(spark, tables_dir, "silver_study"),
-                                        n_bronze, "silver_study")
+    lake, lake_audit = build_silver_lake(spark, tables_dir)
+    study, study_audit = build_silver_study(spark, tables_dir)
+    n_bronze = lake_audit["rows_in"]
     n_gold_lake = gold.area_summary_coded(lake).count()
     n_gold_study = gold.area_summary(study).count()
     rows = [

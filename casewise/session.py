@@ -1,4 +1,4 @@
-"""Where jobs keep their outputs: a per-run folder under the cluster's shared checkpoint folder.
+"""Where jobs keep their outputs: below the cluster's shared checkpoint folder.
 
 Jobs that must write (Silver, Gold, models, stream checkpoints) write below
 ``spark.checkpoint.dir``, the shared folder a cluster names for reliable storage.  On a local
@@ -37,6 +37,14 @@ def shared_root(spark: SparkSession) -> str:
         return sc.getCheckpointDir()
 
 
+def lake_root(spark: SparkSession) -> str:
+    """The folder of published layers, the same for every session of a cluster, so that a later
+    run replaces or continues what an earlier one published."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None)
+    return (configured or shared_root(spark)).rstrip("/") + "/casewise"
+
+
 def run_folder(spark: SparkSession, *parts: str) -> str:
     """A folder for this application run: ``<root>/casewise/<application id>/<parts>``."""
     base = shared_root(spark).rstrip("/")
