@@ -6,7 +6,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewise import presets as P
@@ -30,16 +30,14 @@ def publish_silver(bronze: DataFrame, clean_rows: Callable[[DataFrame], DataFram
                    path: str, stage: str) -> tuple[DataFrame, dict]:
     """Clean ``bronze`` and write the result to ``path``; returns it read back, with its audit.
 
-    The rows are cleaned and written once, and counted as they are written.  When no row passes
+    The rows are cleaned and written once; Parquet files know how many they hold.  When no row passes
     ``kept``, the filter that cleaning applies, the job fails before it touches the layer that
     is there; the search for such a row ends at the first.
     """
     if bronze.filter(kept).isEmpty():
         raise EmptyLayerError(f"{stage}: no rows remain after cleaning; nothing written")
-    seen = Observation()
-    written = write_parquet(clean_rows(bronze).observe(seen, F.count(F.lit(1)).alias("rows")),
-                            path)
-    audit = quality.row_audit(bronze.count(), seen.get["rows"], stage)
+    written = write_parquet(clean_rows(bronze), path)
+    audit = quality.row_audit(bronze.count(), written.count(), stage)
     log.info("row audit: %s", audit)
     return written, audit
 
