@@ -130,7 +130,11 @@ def first_shingles(size: int) -> int:
 
 
 def shared_shingles(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
-    """(``shingle``, ``node``, ``size``): the first shingles that several nodes have."""
+    """(``shingle``, ``node``, ``size``): the first shingles that several nodes have.
+
+    A shingle travels as the lower half of its hash, which its owner completes with its own
+    number.  Two shingles may become one by it, which only costs time.
+    """
     owners = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shared_ranks = docs.sparkSession.sparkContext.broadcast(ranks)
     fields = ("shingles", "nodes", "sizes", "counts")
@@ -157,7 +161,7 @@ def shared_shingles(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
                 mine = order[cuts[at]:cuts[at + 1]]
                 if len(mine):
                     used, counts = np.unique(which[mine], return_counts=True)
-                    rows.append((at, every[mine].tobytes(), nodes[used].tobytes(),
+                    rows.append((at, every[mine].astype(np.uint32).tobytes(), nodes[used].tobytes(),
                                  sizes[used].astype(np.int32).tobytes(),
                                  counts.astype(np.int32).tobytes()))
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)],
@@ -168,7 +172,7 @@ def shared_shingles(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
             return np.concatenate([np.frombuffer(x.as_py(), kind) for x in rows[name]])
 
         counts = column("counts", np.int32)
-        keys = column("shingles", np.int64)
+        keys = column("shingles", np.uint32).astype(np.int64) + (rows["owner"][0].as_py() << 32)
         nodes = np.repeat(column("nodes", np.int64), counts)
         sizes = np.repeat(column("sizes", np.int32), counts)
         order = np.lexsort((nodes, keys))
@@ -364,11 +368,11 @@ def sets_of(docs: DataFrame, nodes: DataFrame, wanted: DataFrame, ranks: np.ndar
 
     texts = marked(chosen.select("doc_id"), docs.select(
         F.col("doc_id").cast("long").alias("id"), "text"), "id")
-    joined = texts.join(chosen, F.col("id").eqNullSafe(F.col("doc_id"))).select("text", "node")
+    # Repeated rows are read once.  Rows with a repeated id may have other texts.
+    joined = texts.join(chosen, F.col("id").eqNullSafe(F.col("doc_id"))).withColumn(
+        "mark", F.xxhash64("text")).dropDuplicates(["node", "mark"]).select("text", "node")
     found = joined.mapInArrow(read, "node long, wanted long, set binary")
-    # Rows with a repeated id may have other texts.
-    return stored(found.filter("node = wanted").select("node", "set").dropDuplicates(["node"]),
-                  "jaccard-sets")
+    return stored(found.filter("node = wanted").select("node", "set"), "jaccard-sets")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
