@@ -18,7 +18,7 @@ them all as its one shingle; one without words or text has none and links with n
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -328,8 +328,8 @@ def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         traverse, "a long, b long")
 
 
-def marked(ids: DataFrame, among: DataFrame, name: str) -> DataFrame:
-    """The rows of ``among`` whose column ``name`` may be in the one column of ``ids``.
+def marks(ids: DataFrame) -> Callable[[str], Column]:
+    """Tells of a column whether its values may be in the one column of ``ids``.
 
     One bit per hashed id, ``MARKS`` in all, so that most texts needn't be shuffled to a join.
     """
@@ -341,13 +341,13 @@ def marked(ids: DataFrame, among: DataFrame, name: str) -> DataFrame:
     for number, part in at.groupBy(F.bitmap_bucket_number("at")).agg(
             F.bitmap_construct_agg(F.bitmap_bit_position("at"))).collect():
         bits[number - 1] = np.frombuffer(part, np.uint8)
-    shared_bits = among.sparkSession.sparkContext.broadcast(bits.ravel())
+    shared_bits = ids.sparkSession.sparkContext.broadcast(bits.ravel())
 
     @F.pandas_udf(BooleanType())
     def is_marked(spots: pd.Series) -> pd.Series:
         return pd.Series(shared_bits.value[spots // 8] >> (spots % 8) & 1 == 1)
 
-    return among.filter(is_marked(spot(name)))
+    return lambda column: is_marked(spot(column))
 
 
 def sets_of(docs: DataFrame, nodes: DataFrame, wanted: DataFrame, ranks: np.ndarray) -> DataFrame:
@@ -366,8 +366,8 @@ def sets_of(docs: DataFrame, nodes: DataFrame, wanted: DataFrame, ranks: np.ndar
                 [pa.array(known, pa.int64()), batch.column("node"), pa.array(data, pa.binary())],
                 names=["node", "wanted", "set"])
 
-    texts = marked(chosen.select("doc_id"), docs.select(
-        F.col("doc_id").cast("long").alias("id"), "text"), "id")
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").filter(
+        marks(chosen.select("doc_id"))("id"))
     # Repeated rows are read once.  Rows with a repeated id may have other texts.
     joined = texts.join(chosen, F.col("id").eqNullSafe(F.col("doc_id"))).withColumn(
         "mark", F.xxhash64("text")).dropDuplicates(["node", "mark"]).select("text", "node")
@@ -415,10 +415,15 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
     has_words = F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
     # With keys for ids, each group has a number of its own.
-    groups = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")).filter(
-        "node is not null").select(F.col("doc_id").alias("_key"), "component_id").distinct()
+    groups = stored(near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")).filter(
+        "node is not null").groupBy(F.col("doc_id").alias("_key"), "component_id").agg(
+        F.count(F.lit(1)).alias("rows")), "jaccard-groups")
+    # Rows that are alone in their group stay where they are; only others meet their group.
+    several = groups.groupBy("component_id").agg(F.sum("rows").alias("n")).filter("n > 1")
+    grouped = marks(groups.join(several, "component_id", "left_semi").select("_key"))("_key")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_key"))
     chosen = groups.join(keyed.select("_key", "doc_id").distinct(), "_key").groupBy(
         "component_id").agg(first.alias("first")).select("first._key")
-    once = keyed.filter(has_words).join(chosen, "_key", "left_semi").dropDuplicates(["_key"])
-    return once.select(*docs.columns).unionByName(docs.filter(~has_words))
+    once = keyed.filter(has_words & grouped).join(chosen, "_key", "left_semi").dropDuplicates(
+        ["_key"])
+    return once.unionByName(keyed.filter(~has_words | ~grouped)).select(*docs.columns)
