@@ -1,5 +1,5 @@
 """Lake jobs: quality gate, Silver by the lake rules, Gold summary and risk profile, rejects,
-registration, current-case upserts and compaction."""
+registration, current cases and compaction."""
 
 from __future__ import annotations
 
@@ -159,32 +159,39 @@ def silver_retention_compaction(spark: SparkSession, tables_dir: str, keep_years
         *P.CASE_COLUMNS, "year_part")
 
 
+def registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The deliveries with their arrival time."""
+    return read_table(spark, tables_dir, "intake_batches").select("batch_id", "received_at")
+
+
+def delivered(cases: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The rows of ``deliveries`` that lake Silver keeps, copies included, with ``received_at``."""
+    kept = cases.select(*P.CASE_COLUMNS, "batch_id").filter(clean.lake_row_kept())
+    return clean.lake_clean_values(kept).join(deliveries, "batch_id")
+
+
 def delivered_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every row that lake Silver keeps, copies included, with its delivery and arrival time."""
-    batches = read_table(spark, tables_dir, "intake_batches").select("batch_id", "received_at")
-    kept = case_reports(spark, tables_dir).select(*P.CASE_COLUMNS, "batch_id").filter(
-        clean.lake_row_kept())
-    return clean.lake_clean_values(kept).join(batches, "batch_id")
+    return delivered(case_reports(spark, tables_dir), registry(spark, tables_dir))
 
 
-def current_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One current lake-Silver row per case id: the version from the latest delivery.
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """One row per case id: the version from the latest delivery.
 
     Latest means greatest (received_at, batch_id); within that delivery the greatest row wins.
     This is one aggregation of a struct per id, so any id, however many versions it has, is
     reduced map-side.  Replaying a delivery gives the same maximum, so merges are idempotent.
     """
-    latest = delivered_cases(spark, tables_dir).groupBy("id").agg(F.max(F.struct(
+    latest = rows.groupBy("id").agg(F.max(F.struct(
         "received_at", "batch_id", *P.CASE_COLUMNS)).alias("v"))
     return latest.select(*[F.col(f"v.{c}").alias(c) for c in P.CASE_COLUMNS],
                          F.col("v.batch_id").alias("batch_id"),
                          F.col("v.received_at").alias("received_at"))
 
 
-def current_cases_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """:func:`current_cases`, written as a layer."""
-    return write_parquet(current_cases(spark, tables_dir),
-                         layer_path(spark, tables_dir, "current_cases"))
+def current_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest version of every delivered case."""
+    return latest_versions(delivered_cases(spark, tables_dir))
 
 
 # DuckDB statements stating the same results over the source tables.
