@@ -93,8 +93,10 @@ def _yes(c: str) -> str:
     return f"coalesce(CAST({strip_ws_sql(ident(c))} = '1' AS INT), 0)"
 
 
-def triage_features(cases: DataFrame) -> DataFrame:
-    """Priority features per case whose type reads as 3, 4 or 5 (label 1 for 3 or 5)."""
+def triage_features(cases: DataFrame, also: Sequence[Column] = ()) -> DataFrame:
+    """Priority features per case whose type reads as 3, 4 or 5 (label 1 for 3 or 5).
+
+    ``also`` adds columns computed from the case columns, which are stripped of white space."""
     stripped = cases.select(*[F.expr(strip_ws_sql(ident(c))).alias(c)
                               for c in P.CASE_COLUMNS])
     tip = F.expr("CASE WHEN tip_cas RLIKE '^[+-]?([0-9]+(\\\\.[0-9]*)?|\\\\.[0-9]+)$' "
@@ -122,6 +124,7 @@ def triage_features(cases: DataFrame) -> DataFrame:
         F.datediff(fec_con, ini_sin).alias("dias_desde_inicio"),
         F.expr(f"{_yes('esquizofre')}").alias("_esq"),
         F.expr(combo).cast("int").alias("_combo"),
+        *also,
     )
     peso = 1 + 0.25 * F.col("puntaje_trastornos") + F.col("_esq") + F.col("_combo")
     out = out.withColumn("peso", F.least(F.greatest(peso.cast("double"), F.lit(1.0)),

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Sequence
+from datetime import timedelta
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,15 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from casewise import presets as P
-from casewise.functions.dates import parse_dayfirst
+from casewise.functions.dates import VALID_YEARS, parse_dayfirst
 from casewise.functions.text import flag_yes
 from casewise.plans import lake
 from casewise.plans.common import cut_lineage
 from casewise.plans.study import study_silver
+from casewise.sources.tables import read_table
 
-# Years whose dates count as valid, and how many years before a month its channel covers.
-VALID_YEARS = (2010, 2030)
+# How many years before a month its channel covers.
 CHANNEL_YEARS = 5
+# Weeks count as complete once they are so old.
+COMPLETE_AFTER = timedelta(weeks=52)
 # Flags whose subsets are counted in one shuffle.
 STEP_FLAGS = 5
 
@@ -114,6 +117,56 @@ def endemic_channel_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
     return endemic_channel(lake.current_cases(spark, tables_dir))
 
 
+def nowcast(delivered: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Cases per area and recent week, and how many there will be once late files are in.
+
+    ``delivered`` holds cleaned rows with ``batch_id`` and ``received_at``; ``deliveries`` also has
+    ``week_start``.  A case counts in the first delivery that holds it.  ``completeness`` is the
+    share of cases of complete weeks that had arrived when their week was as old as this one is
+    now.  Weeks that start after the last arrival are of negative age and have none.
+
+    Delays are counted by the youngest incomplete week that is old enough for them, so what leaves
+    the aggregation is one number for each such week, at most one for each day of a year.
+    """
+    # Of equal deliveries the greatest row counts, comparing columns in table order; these decide.
+    row = F.struct("edad", "sexo", "comuna")
+    first = delivered.groupBy("id", "received_at", "batch_id").agg(F.max(row).alias("row")).groupBy(
+        "id").agg(F.min(F.struct("received_at", "batch_id", "row")).alias("v"))
+    midnight = F.col("week_start").cast("timestamp_ntz")
+    now = deliveries.agg(F.max(F.col("received_at").cast("timestamp_ntz"))).first()[0]
+    weeks = deliveries.select("batch_id", "week_start")
+    cases = cut_lineage(first.select("v.batch_id", "v.received_at", "v.row.comuna").join(
+        weeks, "batch_id").filter("week_start is not null").groupBy(
+        "comuna", "week_start", "received_at").agg(F.count(F.lit(1)).alias("n")))
+    age = F.lit(now).cast("timestamp_ntz") - midnight
+    recent = cases.filter(age < F.lit(COMPLETE_AFTER))
+    ages = sorted(r[0] for r in recent.select(age).distinct().collect())
+    shares = dict.fromkeys(ages)
+    if ages:
+        delay = F.col("received_at").cast("timestamp_ntz") - midnight
+        place = F.size(F.filter(F.array(*map(F.lit, ages)), lambda a: a < delay))
+        arrived = dict(cases.filter(age >= F.lit(COMPLETE_AFTER)).groupBy(place).agg(
+            F.sum("n")).collect())
+        total, so_far = sum(arrived.values()), 0
+        for at, known in enumerate(ages):
+            so_far += arrived.get(at, 0)
+            shares[known] = so_far / total if total else None
+    table = delivered.sparkSession.createDataFrame(
+        list(shares.items()), "age interval day to second, completeness double")
+    counts = recent.groupBy("comuna", "week_start").agg(F.sum("n").alias("n")).select(
+        area_name("comuna").alias("comuna"), "week_start", "n").groupBy(
+        "comuna", "week_start").agg(F.sum("n").alias("reported"))
+    return counts.withColumn("age", age).join(F.broadcast(table), "age").select(
+        "comuna", "week_start", "reported", "completeness",
+        F.try_divide("reported", "completeness").alias("expected"))
+
+
+def weekly_case_nowcast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reported and expected cases of every area's incomplete weeks."""
+    return nowcast(lake.delivered_cases(spark, tables_dir),
+                   read_table(spark, tables_dir, "intake_batches"))
+
+
 def factor_combinations(cases: DataFrame, factors: Sequence[str], outcome: Column,
                         least_percent: int = 1) -> DataFrame:
     """All sets of ``factors`` that at least ``least_percent`` of the rows have, with the rate of

@@ -6,9 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewise.operators import decide, evaluate
+from casewise.functions.dates import VALID_YEARS, parse_dayfirst
+from casewise.operators import decide, drift, evaluate, features
 from casewise.sources.tables import read_table
 
+#: Columns of the priority features that name a case or its time, or weigh it.
+NOT_COMPARED = {"id", "year", "mes_consulta", "peso", "month"}
+
 
 def predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "triage_predictions")
@@ -73,6 +77,15 @@ def decisions_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("y") == 1).alias("n_y1"))
 
 
+def triage_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month of consultation, how far each priority feature differs from the year before: a
+    sign that the models need fitting anew."""
+    month = F.trunc(parse_dayfirst("fec_con"), "month").alias("month")
+    rows = features.triage_features(read_table(spark, tables_dir, "case_reports"), [month])
+    return drift.monthly_drift(rows.filter(F.year("month").between(*VALID_YEARS)), "month",
+                               [c for c in rows.columns if c not in NOT_COMPARED])
+
+
 # DuckDB statements stating the same results over the source tables.
 _SCORED = """(SELECT modelo, y AS actual, CASE WHEN prob_1 > 0.5 THEN 1 ELSE 0 END AS predicted
    FROM triage_predictions WHERE prob_1 IS NOT NULL)"""

@@ -1,7 +1,7 @@
 """Surveillance jobs against plain Python on small rows, all made up for the tests."""
 
 import random
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import combinations
 
 from pyspark.sql import functions as F
@@ -77,3 +77,58 @@ def test_factor_combinations_match_counting_every_set(spark):
         assert all(abs(a - b) < 1e-9 for a, b in zip(found[key], values))
     empty = spark.createDataFrame([], schema)
     assert surveillance.factor_combinations(empty, names, F.col("out") == 1).collect() == []
+
+
+def test_nowcast_equals_counting_by_hand(spark):
+    random.seed(5)
+    monday = date(2023, 1, 2)
+    deliveries = []
+    for number in range(120):
+        week = monday + timedelta(weeks=random.randrange(90))
+        late = timedelta(days=random.choice([8, 9, 15, 40, 200]), hours=random.randrange(24))
+        deliveries.append((number, week, datetime(week.year, week.month, week.day) + late))
+    rows = []
+    for _ in range(900):
+        number, _, received = random.choice(deliveries)
+        rows.append((str(random.randrange(500)), float(random.randrange(3)), "M", random.choice(
+            ["Sur", " sur ", "Norte", None, "SD"]), number, received))
+    found = surveillance.nowcast(
+        spark.createDataFrame(rows, "id string, edad double, sexo string, comuna string, "
+                                    "batch_id long, received_at timestamp_ntz"),
+        spark.createDataFrame(deliveries, "batch_id long, week_start date, "
+                                          "received_at timestamp_ntz")).collect()
+    weeks = {n: datetime(w.year, w.month, w.day) for n, w, _ in deliveries}
+    now = max(r for *_, r in deliveries)
+    first = {}
+    for case, age, _, area, number, received in rows:
+        old = first.get(case)
+        version = (age, area is not None, area or "")
+        if old is None or (received, number) < old[0]:
+            first[case] = (received, number), version
+        elif (received, number) == old[0]:
+            first[case] = old[0], max(old[1], version)
+    delays = [r - weeks[n] for (r, n), _ in first.values() if now - weeks[n] >= timedelta(364)]
+    expected = {}
+    for (_, number), (_, _, area) in first.values():
+        if now - weeks[number] < timedelta(364):
+            name = {"SUR": "SUR", "NORTE": "NORTE"}.get(area.strip().upper())
+            key = name, weeks[number].date()
+            expected[key] = expected.get(key, 0) + 1
+    assert {(r["comuna"], r["week_start"]): r["reported"] for r in found} == expected and delays
+    for r in found:
+        start = datetime(r["week_start"].year, r["week_start"].month, r["week_start"].day)
+        share = sum(d <= now - start for d in delays) / len(delays)
+        assert r["completeness"] == share
+        assert r["expected"] == (r["reported"] / share if share else None)
+
+
+def test_nowcast_without_cases_or_complete_weeks(spark):
+    schema = "id string, edad double, sexo string, comuna string, batch_id long, " \
+             "received_at timestamp_ntz"
+    known = "batch_id long, week_start date, received_at timestamp_ntz"
+    none = spark.createDataFrame([], schema)
+    assert surveillance.nowcast(none, spark.createDataFrame([], known)).collect() == []
+    at = datetime(2024, 1, 20)
+    one = surveillance.nowcast(spark.createDataFrame([("a", 1.0, "M", "x", 1, at)], schema),
+                               spark.createDataFrame([(1, date(2024, 1, 8), at)], known))
+    assert [tuple(r) for r in one.collect()] == [("X", date(2024, 1, 8), 1, None, None)]
