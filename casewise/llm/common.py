@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Collection
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def shielded(docs: DataFrame, used: Collection[str],
+             step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``step`` applied to ``docs``, with the columns of ``docs``.  Those not ``used`` are packed into
+    one meanwhile, so that their names can't clash with columns that the step adds."""
+    others = [c for c in docs.columns if c not in used]
+    if not others:
+        return step(docs).select(*docs.columns)
+    packed = F.struct(*[F.col(f"`{c}`") for c in others]).alias("_others")
+    found = step(docs.select(*[c for c in docs.columns if c in used], packed))
+    return found.select(*[F.col(f"_others.`{c}`").alias(c) if c in others else F.col(c)
+                          for c in docs.columns])
+
+
 def ascii_lower(text: Column) -> Column:
     """``text`` with only A-Z lower-cased; the quick built-in serves all-ASCII texts."""
     return (F.when(F.length(text) == F.octet_length(text), F.lower(text))

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from casewise.llm.common import stored, table
+from casewise.llm.common import shielded, stored, table
 from casewise.llm.components import components
 
 WORDS = 5
@@ -412,6 +412,11 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     Rows count by id and text, so other texts under a repeated or null id stay.  Rows without
     words are nobody's copies and all stay.
     """
+    return shielded(docs, ("doc_id", "text"), one_of_each)
+
+
+def one_of_each(docs: DataFrame) -> DataFrame:
+    """See :func:`keep_one_of_each`; ``docs`` must have no columns ``_key``."""
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
     has_words = F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
     # With keys for ids, each group has a number of its own.

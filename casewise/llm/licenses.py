@@ -3,8 +3,9 @@
 Every pair of neighbouring words of a text is joined, by hash and then by its bytes, to the
 places where known license phrases have it.  A copy of a phrase shows as many hits on one
 diagonal (place in the text less place in the phrase).  Added or missing words move the rest of
-a copy to a neighbouring diagonal, so diagonals close to each other are merged before the share
-of the phrase that was found is taken.  A phrase of the base list counts only where all its
+a copy to a neighbouring diagonal, so diagonals close to each other are merged.  The span that they
+cover is then verified: its share of the phrase counts each pair of the phrase once, and only
+pairs that follow each other as in the phrase.  A phrase of the base list counts only where all its
 pairs lie on one diagonal, that is where its words stand consecutively.
 
 A null text has no words.  Ids may be null or repeated: each input row gives one output row.
@@ -72,20 +73,27 @@ def scan(docs: DataFrame, base: dict[str, str] = BASE_PHRASES,
     known = phrase_pairs(docs.sparkSession, base, notices)
     hits = (places.withColumn("hash", F.xxhash64("pair"))
             .join(F.broadcast(known), ["hash", "pair"]))
-    diagonals = hits.groupBy("row", "doc_id", "phrase", "label", "is_base", "pairs",
-                             (F.col("place") - F.col("at")).alias("diagonal")).agg(
-        F.count(F.lit(1)).alias("votes"), F.max("place").alias("last"))
+    of_copy = ["row", "doc_id", "phrase", "label", "is_base", "pairs"]
+    # A diagonal has each pair of the phrase at most once.
+    diagonals = hits.groupBy(*of_copy, (F.col("place") - F.col("at")).alias("diagonal")).agg(
+        F.collect_list("at").alias("ats"))
     of_phrase = Window.partitionBy("row", "phrase").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(of_phrase) > NEAR
     bands = diagonals.withColumn("band", F.sum(F.coalesce(apart.cast("int"), F.lit(0))).over(
         of_phrase))
-    exact = F.col("is_base") & (F.col("votes") == F.col("pairs"))
-    bands = bands.groupBy("row", "doc_id", "phrase", "label", "is_base", "band").agg(
-        F.least(F.sum("votes") / F.max("pairs"), F.lit(1.0)).alias("share"),
-        F.count_if(exact).alias("exact"),
-        F.min(F.when(exact, F.col("diagonal"))).alias("first"),
-        F.max(F.when(exact, F.col("diagonal"))).alias("final"),
-        F.max("last").alias("last"), F.max("diagonal").alias("end"))
+    votes = F.size("ats")
+    exact = F.when(F.col("is_base") & (votes == F.col("pairs")) & (F.col("at") == 0),
+                   F.col("diagonal"))
+    found = bands.withColumn("at", F.explode("ats")).groupBy(*of_copy, "band", "at").agg(
+        F.min(F.col("diagonal") + F.col("at")).alias("place"), F.max(votes).alias("votes"),
+        F.count(exact).alias("exact"), F.min(exact).alias("first"), F.max(exact).alias("final"),
+        F.max("diagonal").alias("end"))
+    bands = found.groupBy(*of_copy, "band").agg(
+        F.array_sort(F.collect_list(F.struct("at", "place"))).alias("span"),
+        F.max("votes").alias("votes"), F.sum("exact").alias("exact"),
+        F.min("first").alias("first"), F.max("final").alias("final"), F.max("end").alias("end"))
+    in_order = F.size(F.expr("filter(span, (x, i) -> i = 0 or x.place > span[i - 1].place)"))
+    bands = bands.withColumn("share", F.greatest("votes", in_order) / F.col("pairs"))
     base_label = F.when(F.col("exact") > 0, F.col("label"))
     close = (F.col("phrase") >= 0) & ~F.col("is_base") & (F.col("share") >= LEAST_SHARE)
     return bands.groupBy("row", "doc_id").agg(

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casewise.llm.common import stored, table
+from casewise.llm.common import shielded, stored, table
 
 DIMENSIONS = ("source", "lang", "topic")
 #: Targets are the present shares to this power: below 1, small values gain.
@@ -103,4 +103,5 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_sampled(docs: DataFrame) -> DataFrame:
     """The sampled rows of ``docs``, repeated where their cell has too few tokens."""
     copies = F.explode(F.array_repeat(F.lit(True), F.col("_copies")))
-    return mix(docs).select(*docs.columns, copies.alias("_copy")).drop("_copy")
+    return shielded(docs, ("doc_id", "source", "lang", "text"),
+                    lambda rows: mix(rows).withColumn("_copy", copies))

@@ -117,6 +117,29 @@ def test_license_phrases_stand_where_reported(docs):
     assert len(licenses.scan(docs(rows)).collect()) == len(rows)
 
 
+def test_license_spans_hold_the_words_of_a_notice_in_order(docs):
+    notice = next(n for n in licenses.NOTICES if n.startswith("redistribution")).split()
+    edited = notice[:6] + ["perhaps"] + notice[6:14] + ["or", "so"] + notice[14:]
+    rows = [(1, "MIT License MIT License MIT License"), (2, " ".join(edited)),
+            (3, "the mit license, under the table, released under"), (4, "MIT License " * 5000),
+            (5, "MIT License. Released under the MIT License, " * 3)]
+    got = {r["doc_id"]: (r["labels"], r["score"]) for r in licenses.scan(docs(rows)).collect()}
+    assert got[1] == got[4] == ("", 0.25) and got[3][0] == ""
+    assert got[2][0] == "bsd" and 0.7 <= got[2][1] < 1 and got[5] == ("mit", 1.0)
+
+
+@pytest.mark.parametrize("stage", [lines.keep_fresh_text, jaccard.keep_one_of_each,
+                                   mixing.keep_sampled, language.keep_identified])
+def test_stages_leave_columns_of_any_name_alone(docs, stage):
+    names = ["_key", "_removed", "_tokens", "_topic", "_chunks", "_copy", "a.b", "_others"]
+    rows = docs([(i, f"{LONG} {i} {w} " * (i % 3 + 1)) for i, w in enumerate(WORDS * 3)])
+    marked = rows.select("*", *[F.concat(F.lit(name), "doc_id").alias(name) for name in names])
+    found = stage(marked)
+    assert found.columns == marked.columns
+    kept = found.collect()
+    assert all(r[name] == f"{name}{r['doc_id']}" for r in kept for name in names)
+
+
 def test_lines_lose_repeated_passages_only(docs):
     passage = " ".join(f"p{i}" for i in range(60))
     block = "\n".join(f"shared line {i}" for i in range(12))
