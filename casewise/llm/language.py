@@ -161,6 +161,7 @@ def identify_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_identified(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
     """The rows of ``docs`` whose language is recognised with at least ``least_score``."""
-    found = identify(docs.withColumn("_row", F.struct(*docs.columns)), train(docs))
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    found = identify(docs.withColumn("_row", row), train(docs))
     kept = found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score))
     return kept.select("_row.*")
