@@ -23,6 +23,9 @@ from casewise.functions.text import (
     strip_ws_sql,
 )
 
+#: The Silver columns that the area summaries read.
+SUMMARY_INPUTS = ("id", "comuna", "year", "pac_hos", "edad", "sexo")
+
 
 def area_summary(silver: DataFrame, keys: Sequence[str] = ("comuna", "year")) -> DataFrame:
     """Study summary per area and year.

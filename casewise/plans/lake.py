@@ -55,7 +55,7 @@ def silver_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gold_area_summary_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lake Gold summary per (area, year), written as Parquet."""
-    silver = clean.silver_lake(bronze_cases(spark, tables_dir))
+    silver = clean.silver_lake(bronze_cases(spark, tables_dir), only=gold.SUMMARY_INPUTS)
     summary = gold.area_summary_coded(silver)
     written = write_parquet(summary, layer_path(spark, tables_dir, "gold_area_summary"))
     return written.orderBy("year", "comuna")
@@ -114,7 +114,7 @@ def silver_rejects_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame
 def approx_distinct_cases_by_area_year(spark: SparkSession, tables_dir: str,
                                        rsd: float = 0.01) -> DataFrame:
     """Approximate distinct case ids per (area, year) with HyperLogLog++ (``rsd`` target)."""
-    silver = clean.silver_lake(bronze_cases(spark, tables_dir))
+    silver = clean.silver_lake(bronze_cases(spark, tables_dir), only=("comuna", "year", "id"))
     return silver.groupBy("comuna", "year").agg(
         F.approx_count_distinct("id", rsd).cast("bigint").alias("distinct_ids"))
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from casewise import presets as P
 from casewise.functions.ranking import running_sums
-from casewise.operators import clean, decide, evaluate, features, gold, quality, sampling, silhouette
+from casewise.operators import (clean, decide, evaluate, features, gold, quality, sampling,
+                                silhouette)
 from casewise.sources.delimited import choose_separator
 
 HEADER = ["id", "edad", "sexo", "comuna", "year", "pac_hos", "prob_parej", "idea_suici",
@@ -199,3 +200,18 @@ def test_silhouette_small_example(spark):
     df = spark.createDataFrame([(1.0, 0), (2.0, 0), (3.0, 1), (4.0, 1)], "x double, cluster int")
     got = silhouette.silhouette(df, ["x"], "cluster").first()
     assert got["n"] == 4 and math.isclose(got["silhouette"], 0.4666666667, rel_tol=1e-9)
+
+
+def test_silver_of_some_columns_has_the_rows_of_whole_silver(spark):
+    wanted = ["edad", "sexo", "year"]
+    for silver in (clean.silver_lake, clean.silver_study):
+        whole = silver(bronze(spark)).select(wanted)
+        some = silver(bronze(spark), only=wanted)
+        assert some.columns == wanted
+        assert sorted(map(str, some.collect())) == sorted(map(str, whole.collect()))
+
+
+def test_markers_that_look_like_numbers_are_no_ages(spark):
+    rows = spark.createDataFrame([("a", "99"), ("b", "7,5"), ("c", "-1")], "id string, edad string")
+    got = clean.lake_clean_values(rows, ["id", "edad"], markers=["99"]).collect()
+    assert [r["edad"] for r in got] == [None, 7.5, None]
