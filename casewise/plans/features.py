@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casewise import presets as P
 from casewise.operators import features, sampling
-from casewise.plans.common import case_reports
+from casewise.plans.common import case_reports, cut_lineage
 from casewise.plans.study import study_silver
 
 
 def study_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.study_features(study_silver(spark, tables_dir))
+    return features.study_features(study_silver(spark, tables_dir, *features.STUDY_INPUTS))
 
 
 def minmax_scaled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = features.study_raw_features(study_silver(spark, tables_dir))
+    raw = cut_lineage(features.study_raw_features(
+        study_silver(spark, tables_dir, *features.STUDY_INPUTS)))
     return features.minmax_scale(raw, P.STUDY_FEATURES)
 
 
