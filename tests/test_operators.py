@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from casewise import presets as P
 from casewise.functions.ranking import running_sums
-from casewise.operators import (clean, decide, evaluate, features, gold, quality, sampling,
+from casewise.operators import (clean, decide, evaluate, features, gold, models, quality, sampling,
                                 silhouette)
 from casewise.sources.delimited import choose_separator
 
@@ -215,3 +215,11 @@ def test_markers_that_look_like_numbers_are_no_ages(spark):
     rows = spark.createDataFrame([("a", "99"), ("b", "7,5"), ("c", "-1")], "id string, edad string")
     got = clean.lake_clean_values(rows, ["id", "edad"], markers=["99"]).collect()
     assert [r["edad"] for r in got] == [None, 7.5, None]
+
+
+def test_clusters_are_fitted_on_distinct_vectors_with_their_rows(spark):
+    rows = spark.createDataFrame([(0.0,)] * 30 + [(1.0,)] * 10 + [(9.0,)] * 2, "x double")
+    assert sorted(r["_rows"] for r in models.weighted_points(rows, ["x"]).collect()) == [2, 10, 30]
+    labelled, cost, model = models.kmeans_labels(models.assemble(rows, ["x"]), 2, ["x"])
+    assert math.isclose(cost, 7.5) and labelled.filter("cluster = 0").count() == 40
+    assert sorted(float(c[0]) for c in model.clusterCenters()) == [0.25, 9.0]
