@@ -223,3 +223,24 @@ def test_clusters_are_fitted_on_distinct_vectors_with_their_rows(spark):
     labelled, cost, model = models.kmeans_labels(models.assemble(rows, ["x"]), 2, ["x"])
     assert math.isclose(cost, 7.5) and labelled.filter("cluster = 0").count() == 40
     assert sorted(float(c[0]) for c in model.clusterCenters()) == [0.25, 9.0]
+
+
+def test_clusterings_share_one_pass(spark):
+    points = spark.createDataFrame(
+        [(0.0, 2, 0, 0), (1.0, 1, 0, 1), (5.0, 1, 1, 2), (6.0, 3, 1, 2)],
+        "x double, n int, a int, b int")
+    both = silhouette.silhouettes(points, ["x"], ["a", "b"], "n")
+    rows = points.selectExpr("x", "a", "b", "explode(sequence(1, n))")
+    for got, name in zip(both, "ab"):
+        xs = [(r["x"], r[name]) for r in rows.collect()]
+        total = 0.0
+        for i, (x, own) in enumerate(xs):
+            near = {}
+            for j, (y, label) in enumerate(xs):
+                if i != j:
+                    near.setdefault(label, []).append(abs(x - y))
+            if own in near:
+                a = sum(near[own]) / len(near[own])
+                b = min(sum(d) / len(d) for label, d in near.items() if label != own)
+                total += (b - a) / max(a, b)
+        assert math.isclose(got, total / len(xs), rel_tol=1e-6)
