@@ -165,15 +165,24 @@ def profile_columns(df: DataFrame, markers: Sequence[str] = P.PROFILE_MARKERS) -
     return out.orderBy(F.col("pct_missing").desc(), F.col("column_name").asc())
 
 
+def text_digest(texts: Sequence[Column]) -> Column:
+    """SHA-256 that stands for a row's texts, nulls included, where rows are compared."""
+    return F.unhex(F.sha2(F.to_json(F.array(*texts)), 256))
+
+
 def profile_table(df: DataFrame, content_cols: Sequence[str]) -> DataFrame:
     """Rows, columns and surplus duplicates over all columns and over ``content_cols``.
 
     Distinct rows are found by two stacked aggregations: all columns first, then the content
-    columns over that already-reduced result.
+    columns over that already-reduced result.  The text columns of the content are compared by
+    a digest, so that they aren't shuffled.
     """
     other = [c for c in df.columns if c not in content_cols]
-    full = df.groupBy(*content_cols, *other).agg(F.count(F.lit(1)).alias("_n"))
-    content = full.groupBy(*content_cols).agg(F.count(F.lit(1)).alias("_variants"),
+    text = [c for c in content_cols if df.schema[c].dataType.typeName() == "string"]
+    keys = [*[c for c in content_cols if c not in text], "_text"]
+    full = df.select(*keys[:-1], *other, text_digest([F.col(c) for c in text]).alias("_text")) \
+        .groupBy(*keys, *other).agg(F.count(F.lit(1)).alias("_n"))
+    content = full.groupBy(*keys).agg(F.count(F.lit(1)).alias("_variants"),
                                               F.sum("_n").alias("_rows"))
     agg = content.agg(F.sum("_rows").alias("n_rows"), F.sum("_variants").alias("distinct_all"),
                       F.count(F.lit(1)).alias("distinct_content"))
