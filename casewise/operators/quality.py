@@ -200,7 +200,7 @@ def duplicate_ids(df: DataFrame, content_cols: Sequence[str], id_col: str = "id"
     """Ids carried by more than one row, with distinct versions and batches they span."""
     trimmed = df.select(
         F.trim(F.col(id_col)).alias("_id"),
-        F.struct(*[F.trim(F.col(c)).alias(c) for c in content_cols]).alias("_content"),
+        text_digest([F.trim(F.col(c)) for c in content_cols]).alias("_content"),
         F.col(batch_col).alias("_batch"))
     trimmed = trimmed.filter(F.col("_id").isNotNull() & (F.col("_id") != ""))
     reduced = trimmed.groupBy("_id", "_content", "_batch").agg(F.count(F.lit(1)).alias("_n"))

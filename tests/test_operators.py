@@ -244,3 +244,12 @@ def test_clusterings_share_one_pass(spark):
                 b = min(sum(d) / len(d) for label, d in near.items() if label != own)
                 total += (b - a) / max(a, b)
         assert math.isclose(got, total / len(xs), rel_tol=1e-6)
+
+
+def test_rows_with_nulls_in_other_places_are_no_copies(spark):
+    rows = spark.createDataFrame(
+        [("a", "x", None, 1), ("a", None, "x", 1), ("a", "null", "x", 1), ("a", None, "x", 2)],
+        "id string, p string, q string, batch_id long")
+    profile = quality.profile_table(rows, ["id", "p", "q"]).first()
+    assert (profile["duplicate_rows"], profile["duplicate_content_rows"]) == (0, 1)
+    assert quality.duplicate_ids(rows, ["id", "p", "q"]).first()["n_versions"] == 3
