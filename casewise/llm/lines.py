@@ -7,8 +7,9 @@ chunks: a rolling hash over the hashes of neighbouring lines decides where chunk
 passage is cut alike wherever it stands.
 
 Of a run or a chunk of several lines that repeats anywhere in the table, the first occurrence
-(smallest id, then position) stays and the lines of the others are removed; repetition is decided
-on the MD5 digest of the bytes.  At least one copy of every line is left.
+(smallest id, then position) stays and the lines of the others are removed.  Repeats are found by
+the MD5 digest of a run and removed where their bytes equal those of the first occurrence.  At least
+one copy of every line is left.
 
 Single short lines stay, blank chunks stay, and other text keeps its bytes.  Null texts stay
 null.  Rows repeated with the same id and text are one document and are treated alike.
@@ -25,6 +26,8 @@ from casewise.llm.common import shielded, stored, table
 CUT_EVERY = 2
 #: A passage of so many words is removed wherever it repeats.
 LONG_WORDS = 50
+#: Bits that mark documents whose texts are needed; documents that share one only cost time.
+MARKS = 1 << 26
 #: For each line the text from its start to the end of the line with its last needed word; empty
 #: where the line is blank or too few words follow.
 RUNS = rf"(?md)^(?=([^\S\n]*+(?:\S++\s++){{{LONG_WORDS - 1}}}+\S++[^\n]*+|))"
@@ -73,16 +76,53 @@ def passages(docs: DataFrame) -> DataFrame:
                         start.alias("start"), "n")
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """(``_key``, ``_removed``): the numbers of the lines that each document loses."""
+def owners(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """(``_key``, ``text``) of the rows of ``docs`` whose ``_key`` is in the one column of ``keys``.
+
+    One bit per hashed key, ``MARKS`` in all, rules out most other texts before they are shuffled.
+    """
+    spot = F.pmod(F.col(keys.columns[0]), F.lit(MARKS)) + 1  # Spark's bitmaps count from 1
+    bits = keys.select(spot.alias("at")).groupBy(
+        F.bitmap_bucket_number("at").alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("_bits"))
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("_key"), "text").withColumn(
+        "_at", F.pmod("_key", F.lit(MARKS)) + 1)
+    place = "bitmap_bit_position(_at)"
+    marked = F.expr(f"""shiftright(cast(conv(hex(substring(
+        _bits, cast({place} div 8 as int) + 1, 1)), 16, 10) as int), cast({place} % 8 as int)) % 2 = 1""")
+    return keyed.withColumn("_bucket", F.bitmap_bucket_number("_at")).join(
+        F.broadcast(bits), "_bucket").filter(marked).select("_key", "text").dropDuplicates(["_key"])
+
+
+def repeats(docs: DataFrame) -> DataFrame:
+    """(``_key``, ``_repeats``): what each document may lose.
+
+    A repeat has ``runs`` (``start``, ``n``) that have the digests of runs in an earlier place, and
+    ``lines``, the lines that stand there, the first of them against line ``start``.
+    """
     found = stored(passages(docs), "passages")
     first = F.min(F.struct("doc_id", "_key", "start"))
     repeated = found.groupBy("digest").agg(
         first.alias("first"), F.count(F.lit(1)).alias("times")).filter("times > 1")
     later = ~((F.col("first._key") == F.col("_key")) & (F.col("first.start") == F.col("start")))
-    return found.join(repeated.drop("times"), "digest").filter(later).select(
-        "_key", F.explode(F.sequence("start", F.col("start") + F.col("n") - 1)).alias("line")
-    ).groupBy("_key").agg(F.collect_set("line").alias("_removed"))
+    # Runs that are as far from their first occurrence are compared with one stretch of lines.
+    runs = stored(found.join(repeated.drop("times"), "digest").filter(later).groupBy(
+        "_key", F.col("first._key").alias("_first"),
+        (F.col("first.start") - F.col("start")).alias("shift")).agg(
+        F.collect_set(F.struct("start", "n")).alias("runs"), F.min("start").alias("start"),
+        F.max(F.col("start") + F.col("n")).alias("end")), "repeats")
+    firsts = owners(docs, runs.select("_first")).select(
+        F.col("_key").alias("_first"), F.split("text", "\n", -1).alias("_lines"))
+    there = F.slice("_lines", F.col("start") + F.col("shift") + 1, F.col("end") - F.col("start"))
+    return runs.join(firsts, "_first").select(
+        "_key", F.struct("start", "runs", there.alias("lines")).alias("repeat")).groupBy(
+        "_key").agg(F.collect_list("repeat").alias("_repeats"))
+
+
+#: The numbers of the lines in those runs whose bytes are the same in both places.
+REMOVED = """array_distinct(flatten(transform(_repeats, r -> flatten(transform(
+    filter(r.runs, x -> slice(_lines, x.start + 1, x.n) = slice(r.lines, x.start - r.start + 1, x.n)),
+    x -> sequence(x.start, x.start + x.n - 1))))))"""
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -90,11 +130,13 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     ``_removed_chunks``, how many stretches of lines were removed.  ``n_chars``, where present,
     follows the text."""
     marked = docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(
-        repeated_lines(docs), "_key", "left")
+        repeats(docs), "_key", "left").withColumn("_lines", F.split("text", "\n", -1))
+    marked = marked.withColumn("_removed", F.expr(REMOVED)).withColumn(
+        "_removed", F.when(F.size("_removed") > 0, F.col("_removed")))
     left = F.expr("""transform(array_except(sequence(0, size(_lines) - 1), _removed),
         i -> _lines[i])""")
     text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
-    out = marked.withColumn("_lines", F.split("text", "\n", -1)).withColumn("text", text)
+    out = marked.withColumn("text", text)
     if "n_chars" in docs.columns:
         changed = F.length("text").cast(docs.schema["n_chars"].dataType)
         out = out.withColumn("n_chars", F.when(

@@ -168,6 +168,13 @@ def test_lines_lose_whole_passages_of_short_lines(docs):
     assert {r["doc_id"]: r["text"] for r in found} == want
 
 
+def test_lines_compare_bytes_where_digests_are_equal(docs, monkeypatch):
+    monkeypatch.setattr(lines.F, "md5", lambda text: F.lit("00"))
+    texts = [" ".join(f"{word}{i}" for i in range(60)) for word in ("one", "two", "one")]
+    found = lines.drop_repeated_passages(docs(list(enumerate(texts)))).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == {0: texts[0], 1: texts[1], 2: ""}
+
+
 def test_language_is_learned_and_odd_texts_are_unknown(docs):
     def sample(words, start):
         return [(i, " ".join(words[(i * k + k * k) % len(words)] for k in range(1, 30)))
