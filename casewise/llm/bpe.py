@@ -143,7 +143,7 @@ SHUFFLED = pa.schema([("owner", pa.int32()), ("block", pa.string()), ("docs", pa
                       ("words", pa.binary())])
 
 
-def deal_words(owners: int):
+def deal_words(owners: int, block_pieces: int):
     """Blocks of documents to rows for each owner: its words and their positions."""
 
     def rows_of(ids: list, texts: list[np.ndarray], pieces: Pieces,
@@ -191,7 +191,7 @@ def deal_words(owners: int):
                 ids.append(doc.as_py())
                 texts.append(pieces.of(text.as_py() or ""))
                 size += len(texts[-1])
-                if size > BLOCK_PIECES or len(pieces.flat) > BLOCK_PIECES:
+                if size > block_pieces or len(pieces.flat) > block_pieces:
                     yield rows_of(ids, texts, pieces, f"{part}.{made}")
                     made += 1
                     ids, texts, size, pieces = [], [], 0, Pieces()
@@ -268,15 +268,20 @@ def put_back(id_type: pa.DataType):
 
 
 def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id",
-           text_col: str = "text") -> DataFrame:
-    """(``id_col``, ``token_ids``): each row's whole text as the ids that the ranks give."""
+           text_col: str = "text", block_pieces: int | None = None) -> DataFrame:
+    """(``id_col``, ``token_ids``): each row's whole text as the ids that the ranks give.
+
+    Blocks end after ``block_pieces`` pieces of text (``BLOCK_PIECES`` by default); smaller ones
+    take less memory but shuffle more.
+    """
     from pyspark.sql.pandas.types import to_arrow_type
 
     spark = docs.sparkSession
     owners = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     kind = docs.schema[id_col].dataType
     dealt = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).mapInArrow(
-        deal_words(owners), "owner int, block string, docs binary, words binary")
+        deal_words(owners, block_pieces or BLOCK_PIECES),
+        "owner int, block string, docs binary, words binary")
     replies = dealt.repartition("owner").mapInArrow(encode_words(ranks_path), dealt.schema)
     schema = T.StructType([T.StructField("doc", kind),
                            T.StructField("token_ids", T.ArrayType(T.IntegerType()))])

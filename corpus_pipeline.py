@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from casewise.llm import bpe, jaccard, language, lines, mixing
 from casewise.llm.common import stored, table
 
+#: Pieces of text that are encoded together: few, as earlier stages leave executors less memory.
+BLOCK_PIECES = 1_000_000
+
 
 def identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in a language that is recognised."""
@@ -35,7 +38,7 @@ def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The token ids of each document."""
-    return bpe.encode(docs, bpe.default_ranks())
+    return bpe.encode(docs, bpe.default_ranks(), block_pieces=BLOCK_PIECES)
 
 
 STAGES = [

@@ -31,6 +31,13 @@ def test_bpe_equals_the_tokenizer_and_decodes(docs):
                           for i, t in ODD)
 
 
+def test_bpe_ids_do_not_depend_on_the_block_size(docs):
+    rows = [(i, f"word {i} and the same words again " * 5) for i in range(40)]  # made up
+    whole, small = (sorted(map(tuple, bpe.encode(docs(rows), bpe.default_ranks(), block_pieces=n)
+                               .collect())) for n in (None, 50))
+    assert small == whole and len(whole) == 40
+
+
 def test_bpe_splits_hot_words_over_blocks(docs, monkeypatch):
     monkeypatch.setattr(bpe, "BLOCK_PIECES", 50)
     rows = [(i, " the" * (i * 40) + f" w{i}") for i in range(40)]
